@@ -9,6 +9,7 @@ from aulametrics.functions.expressions import (
     pearson,
     percent,
     round_half_even,
+    scaled_quantiles,
     strip,
     has_variance,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "pearson",
     "percent",
     "round_half_even",
+    "scaled_quantiles",
     "strip",
     "has_variance",
 ]

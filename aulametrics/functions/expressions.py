@@ -88,3 +88,20 @@ def pearson(y: Column | str, x: Column | str) -> Column:
     guard = (F.regr_count(y, x) >= 2) & has_variance(x, y) & has_variance(y, x)
     value = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
     return F.when(guard, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
+
+
+def scaled_quantiles(c: Column | str, quantiles: list[float], digits: int = 2) -> list[Column]:
+    """Linearly interpolated quantiles of values with at most ``digits``
+    decimals, rounded half-even to ``digits`` decimals without floating error.
+
+    The values are scaled to integers before ``percentile``; interpolating
+    between two integers at a quarter step is exact in binary, so a quantile
+    that falls exactly half-way between two rounded values is rounded to
+    even, not to whichever side the floating-point interpolation lands on.
+    ``percentile`` keeps one counter per distinct value, which a fixed
+    decimal scale bounds.
+    """
+    scale = float(10 ** digits)
+    scaled = F.rint(_col(c).cast("double") * F.lit(scale)).cast("bigint")
+    q = F.percentile(scaled, F.array(*[F.lit(x) for x in quantiles]))
+    return [F.rint(F.element_at(q, i + 1)) / F.lit(scale) for i in range(len(quantiles))]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulametrics.functions import exact_mean, has_variance, pearson, round_half_even
+from aulametrics.functions import exact_mean, has_variance, pearson, round_half_even, scaled_quantiles
 from aulametrics.sources.records import require_columns
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -16,10 +16,9 @@ MATRIX_COLUMNS = ["id_estudiante", "grupo_id", "nota", "asistencia"]
 
 def _describe(m: str) -> list[Column]:
     """count, mean, sample std, min, p25, p50, p75 and max of ``m``; all but
-    the count rounded half-even to 2 decimals. ``percentile`` interpolates
-    linearly between order statistics and keeps one counter per distinct
-    value, which the two-decimal grade scale bounds."""
-    q = F.percentile(F.col(m), F.array(*[F.lit(x) for x in QUARTILES]))
+    the count rounded half-even to 2 decimals. Quartiles interpolate
+    linearly between order statistics (1, 2, 3, 4 gives 1.75, 2.5, 3.25)."""
+    quartiles = scaled_quantiles(m, QUARTILES, 2)
 
     def r2(c: Column) -> Column:
         return round_half_even(c, 2)
@@ -29,7 +28,7 @@ def _describe(m: str) -> list[Column]:
         r2(exact_mean(m)).alias(f"{m}_mean"),
         r2(F.stddev_samp(m)).alias(f"{m}_std"),
         r2(F.min(m)).alias(f"{m}_min"),
-        *[r2(F.element_at(q, i + 1)).alias(f"{m}_p{int(x * 100)}") for i, x in enumerate(QUARTILES)],
+        *[q.alias(f"{m}_p{int(x * 100)}") for q, x in zip(quartiles, QUARTILES)],
         r2(F.max(m)).alias(f"{m}_max"),
     ]
 
