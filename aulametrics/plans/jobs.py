@@ -14,7 +14,7 @@ from aulametrics.operators import academics, activity, family, quality, stats, s
 from aulametrics.plans import report
 from aulametrics.session import new_work_dir
 from aulametrics.sources import uploads
-from aulametrics.sources.records import clean_records, read_records, read_table
+from aulametrics.sources.records import clean_records, read_records, read_table, spread
 
 
 def _clean(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -22,7 +22,7 @@ def _clean(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFram
 
 
 def _uploads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables_dir, "upload_files"), read_table(spark, tables_dir, "upload_lines")
+    return read_table(spark, tables_dir, "upload_files"), spread(read_table(spark, tables_dir, "upload_lines"))
 
 
 def write_clean_records(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -33,9 +33,10 @@ FIELD_PATTERN = r',((?:[^",]++|"[^"]*+")*+)'
 # A quoted section whose inner doubled quotes stand for one quote each.
 QUOTED_PATTERN = r'"((?:[^"]++|"")*+)"'
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# Accepted forms of typed fields; group 1 is the part that is cast.
+INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.0)?$"
+DECIMAL_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?)$"
+DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?)$"
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
 FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -57,14 +58,30 @@ def unquote(field: Column) -> Column:
     return F.replace(F.regexp_replace(field, QUOTED_PATTERN, "$1"), F.lit('""'), F.lit('"'))
 
 
-def field_value(raw_field: Column) -> Column:
+def field_value(value: Column) -> Column:
     """A field's text: NULL for a missing-value token, else without outer white space."""
-    value = unquote(raw_field)
     return F.when(~value.isin(*NA_TOKENS), strip(value))
 
 
+def field_values(line: Column) -> Column:
+    """The fields of a CSV record, unquoted, missing-value tokens as NULL and
+    trimmed. Only fields holding a quote go through the unquoting pattern."""
+    unquoted = F.transform(split_fields(line), lambda f: F.when(f.contains('"'), unquote(f)).otherwise(f))
+    return F.transform(unquoted, field_value)
+
+
+def _count(text: Column, char: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
 def quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return _count(line, '"')
+
+
+def field_count(line: Column) -> Column:
+    """Number of fields of a record with balanced quotes: one more than the
+    commas left once the quoted sections are removed."""
+    return _count(F.regexp_replace(line, r'"[^"]*+"', ""), ",") + 1
 
 
 def classify_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -73,50 +90,59 @@ def classify_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines whose upload has no file row are judged against an empty header.
     """
-    names = files.select(
+    names = files.select("upload_id", header_names(F.col("header")).alias("_names")).select(
         "upload_id",
-        header_names(F.col("header")).alias("_names"),
+        "_names",
+        # Position of each record column in the file's header (0 if absent),
+        # computed once per file rather than once per line.
+        *[F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in RECORD_COLUMN_NAMES],
     )
     joined = lines.join(names, "upload_id", "left")
-    fields = split_fields(F.col("line"))
     n_names = F.coalesce(F.size("_names"), F.lit(0))
     reason = (
         F.when(F.length("line") == 0, "empty")
         .when(quote_count(F.col("line")) % 2 == 1, "unclosed_quote")
-        .when(F.size(fields) != n_names, "field_count")
+        .when(field_count(F.col("line")) != n_names, "field_count")
     )
     return joined.select(
         "upload_id",
         "line_no",
         "line",
         "_names",
+        *[f"_pos_{c}" for c in RECORD_COLUMN_NAMES],
         reason.alias("reason"),
-        F.transform(fields, field_value).alias("_values"),
     )
 
 
+def _with_values(classified: DataFrame) -> DataFrame:
+    return classified.withColumn("_values", field_values(F.col("line")))
+
+
 def _field(name: str) -> Column:
-    pos = F.array_position(F.col("_names"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("_values"), pos.cast("int")))
+    # ``get`` is 0-based and gives NULL for a column the file lacks (position 0).
+    return F.get(F.col("_values"), F.col(f"_pos_{name}") - 1)
 
 
 def typed_value(name: str, text: Column) -> Column:
-    """Type one record field by the fixed schema; unparseable values become NULL."""
+    """Type one record field by the fixed schema; unparseable values become NULL.
+
+    The accepted form is matched and extracted in one step; a text that does
+    not match extracts as '' and casts to NULL.
+    """
     if name in INTEGER_COLUMNS:
-        return F.when(
-            text.rlike(INTEGER_PATTERN), F.regexp_replace(text, r"\.0$", "").try_cast("bigint")
-        )
+        return F.regexp_extract(text, INTEGER_PATTERN, 1).try_cast("bigint")
     if name in MEASURE_COLUMNS:
-        return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        return F.regexp_extract(text, DECIMAL_PATTERN, 1).try_cast("double")
     if name in DATE_COLUMNS:
-        return F.when(text.rlike(DATE_PATTERN), F.replace(text, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
+        stamp = F.regexp_extract(text, DATE_PATTERN, 1)
+        return F.replace(stamp, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz")
     return text
 
 
 def upload_ingest(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Typed school records, one per well-formed upload line; columns a file
     lacks are NULL and unknown columns are ignored. Repeated lines stay."""
-    ok = classify_lines(files, lines).where(F.col("reason").isNull())
+    ok = _with_values(classify_lines(files, lines).where(F.col("reason").isNull()))
     return ok.select(
         "upload_id",
         "line_no",
@@ -169,8 +195,7 @@ def upload_schema_inference(files: DataFrame, lines: DataFrame) -> DataFrame:
     partial aggregate, so a very long file is combined map-side.
     """
     cells = (
-        classify_lines(files, lines)
-        .where(F.col("reason").isNull())
+        _with_values(classify_lines(files, lines).where(F.col("reason").isNull()))
         .select("upload_id", F.posexplode("_values").alias("_pos", "v"))
         .where(F.col("v").isNotNull())
     )
