@@ -263,6 +263,11 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.redelivered_records(read_records(spark, tables_dir))
 
 
+def full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report section, stacked, over a cleaned table written once."""
+    return report.stacked_report(write_clean_records(spark, tables_dir))
+
+
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.executive_summary(_clean(spark, tables_dir, ["tipo_usuario", "nota", "asistencia"]))
 

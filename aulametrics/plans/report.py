@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aulametrics.functions import exact_mean, pearson, round_half_even
 from aulametrics.operators import academics, family, stats, support, users
@@ -68,3 +69,34 @@ def full_report(records: DataFrame) -> dict[str, DataFrame]:
         result = operator(records)
         out[name] = result.limit(shown) if shown is not None else result
     return out
+
+
+# Columns that identify a row of a section rather than measure something.
+KEY_COLUMNS = {
+    "semana", "tipo", "completado", "habilidad", "id_estudiante", "franja_horaria", "grupo_id", "materia",
+    "tipo_apoyo", "mes", "columna_x", "columna_y",
+}
+
+
+def stack_section(name: str, section: DataFrame) -> DataFrame:
+    """One section as long rows (seccion, clave, metrica, valor): the key
+    columns joined by '|' (empty for one-row sections) and every measure as
+    a double."""
+    keys = [c for c in section.columns if c in KEY_COLUMNS]
+    measures = [
+        c for c, t in section.dtypes
+        if c not in KEY_COLUMNS and t in {"bigint", "int", "double", "float", "smallint", "tinyint"}
+    ]
+    clave = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]) if keys else F.lit("")
+    wide = section.select(clave.alias("clave"), *[F.col(m).cast(T.DoubleType()).alias(m) for m in measures])
+    long = wide.unpivot(["clave"], measures, "metrica", "valor")
+    return long.select(F.lit(name).alias("seccion"), "clave", "metrica", "valor")
+
+
+def stacked_report(records: DataFrame) -> DataFrame:
+    """The full report as one table of (seccion, clave, metrica, valor) rows."""
+    sections = [stack_section(name, df) for name, df in full_report(records).items()]
+    out = sections[0]
+    for more in sections[1:]:
+        out = out.unionByName(more)
+    return out

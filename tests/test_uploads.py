@@ -67,3 +67,26 @@ def test_repeated_lines_point_to_the_first(spark):
                                   "upload_id bigint, line_no bigint, line string")
     got = [tuple(r) for r in uploads.repeated_upload_lines(lines).collect()]
     assert got == [(1, 3, 1), (1, 4, 1)]
+
+
+def test_csv_folder_reader_splits_records_outside_quotes(spark, tmp_path):
+    from aulametrics.sources import csv_files
+
+    # Made-up files: a quoted line break, CRLF endings, a byte-order mark,
+    # no final line break, an empty line and a quote left open at the end.
+    (tmp_path / "a.csv").write_text('\ufeffid_estudiante,nombre\r\n1,"Ana\nMaría"\r\n2,Luis\r\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text('nombre,nota\nx,1\n\ny,"2', encoding="utf-8")
+    files, lines = csv_files.read_csv_folder(spark, str(tmp_path))
+    by_name = {r.file_name: r for r in files.collect()}
+    assert by_name["a.csv"].header == "\ufeffid_estudiante,nombre"
+    got = {(by_name_of(by_name, r.upload_id), r.line_no, r.line) for r in lines.collect()}
+    assert got == {("a.csv", 1, '1,"Ana\nMaría"'), ("a.csv", 2, "2,Luis"), ("b.csv", 1, "x,1"), ("b.csv", 2, ""),
+                   ("b.csv", 3, 'y,"2')}
+    typed = {r.nombre for r in uploads.upload_ingest(files, lines).collect()}
+    assert typed == {"Ana\nMaría", "Luis", "x"}
+    reasons = sorted(r.reason for r in uploads.upload_rejects(files, lines).collect())
+    assert reasons == ["empty", "unclosed_quote"]
+
+
+def by_name_of(files, upload_id):
+    return next(name for name, r in files.items() if r.upload_id == upload_id)
