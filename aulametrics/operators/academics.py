@@ -146,7 +146,7 @@ def student_rank_in_group(records: DataFrame) -> DataFrame:
     )
 
 
-def absence_streaks(records: DataFrame, chunk: str = "hour") -> DataFrame:
+def absence_streaks(records: DataFrame, chunk: str = "hour", with_copies: bool = False) -> DataFrame:
     """Each student's longest run of consecutive 'ausente' rows in time order.
 
     Rows are ordered by (timestamp, record_id). A window over each student's
@@ -156,6 +156,11 @@ def absence_streaks(records: DataFrame, chunk: str = "hour") -> DataFrame:
     leading and trailing absence runs and its longest inner run; the
     summaries, whose number per student is bounded by the time span, are
     then chained in order to join runs that cross chunk borders.
+
+    ``with_copies=True`` accepts cleaned records that still hold re-delivered
+    copies: copies share student and time, so they meet in the shuffle by
+    (student, chunk) that the scan needs anyway and are dropped there,
+    saving a separate de-duplicating shuffle.
     """
     require_columns(records, STREAK_COLUMNS + ["record_id"], "absence_streaks")
     rows = records.where(
@@ -167,6 +172,8 @@ def absence_streaks(records: DataFrame, chunk: str = "hour") -> DataFrame:
         F.date_trunc(chunk, "timestamp").alias("_chunk"),
         (F.col("estado_asistencia") == ABSENT).alias("_absent"),
     )
+    if with_copies:
+        rows = rows.repartition("id_estudiante", "_chunk").distinct()
     in_chunk = Window.partitionBy("id_estudiante", "_chunk").orderBy("timestamp", "record_id")
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = rows.withColumn("_rn", F.row_number().over(in_chunk)).withColumn(

@@ -67,7 +67,8 @@ def student_rank_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def absence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return academics.absence_streaks(_clean(spark, tables_dir, academics.STREAK_COLUMNS))
+    records = clean_records(read_records(spark, tables_dir), academics.STREAK_COLUMNS, deduplicate=False)
+    return academics.absence_streaks(records, with_copies=True)
 
 
 def grade_change(spark: SparkSession, tables_dir: str) -> DataFrame:

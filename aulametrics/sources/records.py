@@ -56,7 +56,7 @@ def clean_column(name: str, dtype: T.DataType) -> Column:
     return F.col(name)
 
 
-def clean_records(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_records(raw: DataFrame, columns: Sequence[str] | None = None, deduplicate: bool = True) -> DataFrame:
     """One row per ``record_id`` with trimmed text and NaN as NULL.
 
     ``columns`` limits the result to ``record_id`` plus those columns. Since
@@ -64,11 +64,15 @@ def clean_records(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
     one row per record: the shuffle carries only the needed columns, and a
     filter a caller puts on the result is pushed below the shuffle (which a
     ``dropDuplicates(["record_id"])`` would block). Cleaning is idempotent.
+
+    With ``deduplicate=False`` copies are kept, for an operator that removes
+    them itself inside a shuffle it needs anyway.
     """
     types = dict((f.name, f.dataType) for f in raw.schema.fields)
     wanted = list(raw.columns) if columns is None else ["record_id"] + [c for c in columns if c != "record_id"]
     require_columns(raw, wanted, "clean_records")
-    return raw.select(*[clean_column(c, types[c]) for c in wanted]).distinct()
+    cleaned = raw.select(*[clean_column(c, types[c]) for c in wanted])
+    return cleaned.distinct() if deduplicate else cleaned
 
 
 def store_schema() -> T.StructType:
