@@ -44,9 +44,9 @@ def _commit(ledger_rows: DataFrame, store: str, batch: int) -> None:
     )
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The committed rows of the store."""
-    batches = _committed_batches(spark, store)
+def read_store(spark: SparkSession, store: str, batches: list[int] | None = None) -> DataFrame:
+    """The committed rows of the store (of ``batches`` when given)."""
+    batches = _committed_batches(spark, store) if batches is None else batches
     data = spark.read.option("basePath", f"{store}/data").parquet(f"{store}/data")
     return data.where(F.col("batch").isin(batches)).select(*STORE_COLUMNS)
 
@@ -85,7 +85,8 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
     batches = _committed_batches(spark, store)
     if SEED_BATCH not in batches:
         raise RuntimeError(f"{store} is not an initialised records store")
-    loaded = spark.read.parquet(f"{store}/ledger").where(F.col("upload_id").isNotNull()).select("upload_id")
+    ledger = spark.read.parquet(f"{store}/ledger").where(F.col("batch").isin(batches))
+    loaded = ledger.where(F.col("upload_id").isNotNull()).select("upload_id")
     pending_files = files.join(loaded, "upload_id", "left_anti")
     pending_lines = lines.join(pending_files.select("upload_id"), "upload_id", "left_semi")
     bounds = pending_files.agg(F.count(F.lit(1)).alias("n"), F.min("upload_id").alias("first")).first()
@@ -93,7 +94,7 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
         return 0
     first_upload = bounds["first"]
     batch = int(first_upload)
-    base = read_store(spark, store).agg(F.coalesce(F.max("record_id"), F.lit(0)) + 1).first()[0]
+    base = read_store(spark, store, batches).agg(F.coalesce(F.max("record_id"), F.lit(0)) + 1).first()[0]
     stride = pending_lines.agg(F.coalesce(F.max("line_no"), F.lit(0)) + 1).first()[0]
     typed = uploads.upload_ingest(pending_files, pending_lines)
     rows = typed.select(

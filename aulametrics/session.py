@@ -28,3 +28,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run's output under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def recommended_settings(
+    input_bytes: int | None = None,
+    target_partition_bytes: int = 256 * 1024**2,
+    shuffled_fraction: float = 0.25,
+) -> dict[str, str]:
+    """Session settings suited to running these jobs on a large cluster.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed join
+    partitions and turns joins with a small measured side into broadcasts.
+    The shuffle partition count is sized so that one partition of the
+    largest shuffle holds about ``target_partition_bytes``; that shuffle (the
+    de-duplicating one) carries only the columns a job reads, taken here as
+    ``shuffled_fraction`` of the input. Streaming state
+    (the ids already counted) is kept in RocksDB on local disk instead of
+    executor memory. Pass the result to ``SparkSession.builder.config(map=...)``.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    if input_bytes:
+        shuffled = int(input_bytes * shuffled_fraction)
+        settings["spark.sql.shuffle.partitions"] = str(max(200, -(-shuffled // target_partition_bytes)))
+    return settings
