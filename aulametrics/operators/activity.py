@@ -10,22 +10,26 @@ from aulametrics.functions import month_label
 from aulametrics.sources.records import require_columns
 
 SECONDS_PER_DAY = 86_400
+# HyperLogLog sketches with 2^14 buckets: relative standard error about 0.8%.
+SKETCH_LG_K = 14
 LATE_AFTER_SECONDS = 7 * SECONDS_PER_DAY
 
 
-def monthly_active_students(records: DataFrame, approx_rsd: float | None = None) -> DataFrame:
-    """Distinct student ids and rows per calendar month of ``timestamp``.
+def approx_distinct(c: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct values of ``c`` from a HyperLogLog sketch.
 
-    With ``approx_rsd`` the distinct count is a HyperLogLog++ estimate with
-    that relative standard deviation: fixed memory per month, no shuffle of
-    ids.
+    Each task builds a fixed-size sketch per group and only sketches are
+    shuffled and merged, so memory does not grow with the number of ids and
+    no (group, id) pairs are shuffled.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def monthly_active_students(records: DataFrame, approx: bool = False) -> DataFrame:
+    """Distinct student ids and rows per calendar month of ``timestamp``;
+    with ``approx`` the distinct count is a sketch estimate."""
     require_columns(records, ["id_estudiante", "timestamp"], "monthly_active_students")
-    distinct = (
-        F.count_distinct("id_estudiante")
-        if approx_rsd is None
-        else F.approx_count_distinct("id_estudiante", approx_rsd)
-    )
+    distinct = approx_distinct("id_estudiante") if approx else F.count_distinct("id_estudiante")
     return (
         records.where(F.col("timestamp").isNotNull() & F.col("id_estudiante").isNotNull())
         .groupBy(month_label("timestamp").alias("mes"))
@@ -34,13 +38,13 @@ def monthly_active_students(records: DataFrame, approx_rsd: float | None = None)
     )
 
 
-def approx_distinct_students(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per non-null user type: exact rows and an estimate of distinct student ids."""
+def approx_distinct_students(records: DataFrame) -> DataFrame:
+    """Per non-null user type: exact rows and a sketch estimate of distinct student ids."""
     require_columns(records, ["id_estudiante", "tipo_usuario"], "approx_distinct_students")
     return (
         records.where(F.col("tipo_usuario").isNotNull())
         .groupBy("tipo_usuario")
-        .agg(F.count(F.lit(1)).alias("filas"), F.approx_count_distinct("id_estudiante", rsd).alias("estudiantes"))
+        .agg(F.count(F.lit(1)).alias("filas"), approx_distinct("id_estudiante").alias("estudiantes"))
         .orderBy("tipo_usuario")
     )
 

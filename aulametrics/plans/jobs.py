@@ -236,7 +236,7 @@ def monthly_active_students(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_active_students_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _clean(spark, tables_dir, ["id_estudiante", "timestamp"])
-    return activity.monthly_active_students(records, approx_rsd=0.01)
+    return activity.monthly_active_students(records, approx=True)
 
 
 def approx_distinct_students(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def test_approx_distinct_and_quantiles_stay_within_bounds(spark):
     for p, value in [(0.25, q.nota_p25), (0.5, q.nota_p50), (0.75, q.nota_p75)]:
         ranks = [i for i, v in enumerate(notas) if v == value]
         assert ranks and min(abs(i - p * len(notas)) for i in ranks) <= 0.01 * len(notas) + 1
-    months = {r.mes: r.estudiantes for r in activity.monthly_active_students(clean, approx_rsd=0.01).collect()}
+    months = {r.mes: r.estudiantes for r in activity.monthly_active_students(clean, approx=True).collect()}
     for mes, n in months.items():
         truth = len({r["id_estudiante"] for r in rows if f"{r['timestamp']:%Y-%m}" == mes})
         assert abs(n - truth) <= 0.05 * truth
