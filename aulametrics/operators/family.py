@@ -74,16 +74,27 @@ def _family_accesses(records: DataFrame) -> DataFrame:
     return records.where(_is(FAMILY) & F.col("timestamp").isNotNull())
 
 
-def family_access_bands(records: DataFrame) -> DataFrame:
+def in_band(hour, lower: int, upper: int, closed: str = "right"):
+    """Whether ``hour`` falls in the band between two edges, closed on one side."""
+    if closed == "right":
+        return (hour > lower) & (hour <= upper)
+    if closed == "left":
+        return (hour >= lower) & (hour < upper)
+    raise ValueError("closed must be 'right' or 'left'")
+
+
+def family_access_bands(records: DataFrame, closed: str = "right") -> DataFrame:
     """Family accesses per time-of-day band, always four rows, largest first.
 
-    Bands are right-closed, so an access at hour 0 is in no band. The four
+    The band edges are 0, 6, 12, 18 and 24 hours. By default bands are
+    right-closed (hours 1-6, 7-12, 13-18, 19-23), so an access at hour 0 is
+    in no band; ``closed="left"`` gives 0-5, 6-11, 12-17 and 18-23. The four
     counts come from one global aggregate and are unpivoted, so empty bands
     appear with 0 without a join.
     """
     hour = F.hour("timestamp")
     counts = _family_accesses(records).agg(
-        *[F.count_if(hour.between(lo, hi)).alias(f"_b{i}") for i, (_, lo, hi) in enumerate(ACCESS_BANDS)]
+        *[F.count_if(in_band(hour, lo, hi, closed)).alias(f"_b{i}") for i, (_, lo, hi) in enumerate(ACCESS_BANDS)]
     )
     rows = F.array(
         *[

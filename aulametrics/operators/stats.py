@@ -14,11 +14,15 @@ QUARTILES = [0.25, 0.5, 0.75]
 MATRIX_COLUMNS = ["id_estudiante", "grupo_id", "nota", "asistencia"]
 
 
-def _describe(m: str) -> list[Column]:
+def _describe(m: str, approx: bool = False) -> list[Column]:
     """count, mean, sample std, min, p25, p50, p75 and max of ``m``; all but
     the count rounded half-even to 2 decimals. Quartiles interpolate
     linearly between order statistics (1, 2, 3, 4 gives 1.75, 2.5, 3.25)."""
-    quartiles = scaled_quantiles(m, QUARTILES, 2)
+    if approx:
+        q = F.percentile_approx(m, QUARTILES, 10000)
+        quartiles = [round_half_even(F.element_at(q, i + 1), 2) for i in range(len(QUARTILES))]
+    else:
+        quartiles = scaled_quantiles(m, QUARTILES, 2)
 
     def r2(c: Column) -> Column:
         return round_half_even(c, 2)
@@ -33,10 +37,15 @@ def _describe(m: str) -> list[Column]:
     ]
 
 
-def describe_by(records: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """Eight summary statistics of each measure per non-null ``key``."""
+def describe_by(records: DataFrame, key: str, measures: Sequence[str], approx: bool = False) -> DataFrame:
+    """Eight summary statistics of each measure per non-null ``key``.
+
+    Exact quartiles hold one counter per distinct value of a group; for a
+    continuous measure with very many distinct values ``approx=True`` takes
+    them from a fixed-size quantile sketch instead.
+    """
     require_columns(records, [key, *measures], "describe_by")
-    aggs = [a for m in measures for a in _describe(m)]
+    aggs = [a for m in measures for a in _describe(m, approx)]
     return records.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs).orderBy(key)
 
 

@@ -59,11 +59,11 @@ NA_TOKENS = [
     "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-# Time-of-day bands of family accesses: name, first hour, last hour (inclusive).
-# The bands are right-closed at 6, 12, 18 and 24, so hour 0 is in none.
+# Time-of-day bands of family accesses: name, lower and upper edge in hours.
+# Bands are right-closed by default (lower < hour <= upper), so hour 0 is in none.
 ACCESS_BANDS = [
-    ("Madrugada", 1, 6),
-    ("Mañana", 7, 12),
-    ("Tarde", 13, 18),
-    ("Noche", 19, 23),
+    ("Madrugada", 0, 6),
+    ("Mañana", 6, 12),
+    ("Tarde", 12, 18),
+    ("Noche", 18, 24),
 ]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aulametrics.functions import month_label, strip
+from aulametrics.operators.family import in_band
 from aulametrics.schema import ABSENT, ACCESS_BANDS, FAMILY
 from aulametrics.sources.records import store_schema
 
@@ -36,7 +37,7 @@ def read_record_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 def _band(hour):
     band = F.lit(None).cast("string")
     for name, lo, hi in reversed(ACCESS_BANDS):
-        band = F.when(hour.between(lo, hi), F.lit(name)).otherwise(band)
+        band = F.when(in_band(hour, lo, hi), F.lit(name)).otherwise(band)
     return band
 
 

@@ -254,3 +254,30 @@ def test_regression_recovers_a_line(spark):
     (fit,) = stats.grade_attendance_regression(clean_records(raw)).collect()
     assert fit.pares == 4 and math.isclose(fit.pendiente, 0.03) and math.isclose(fit.intercepto, 0.5)
     assert math.isclose(fit.r2, 1.0)
+
+
+def test_left_closed_bands_and_missing_text_option(spark):
+    times = ["2024-01-01 00:30:00", "2024-01-01 05:59:00", "2024-01-01 06:00:00", "2024-01-01 23:00:00"]
+    raw = records(spark, [{"tipo_usuario": "familiar", "timestamp": ts(t)} for t in times])
+    got = dict(rows(family.family_access_bands(clean_records(raw), closed="left")))
+    assert got == {"Madrugada": 2, "Mañana": 1, "Tarde": 0, "Noche": 1}
+    people = [{"email": None, "nombre": "n", "telefono": "t", "direccion": "d"}]
+    out = users.profile_completeness(clean_records(records(spark, people), missing_text="nan"))
+    assert rows(out) == [(True, 1, 100.0)]
+
+
+def test_parse_dates_per_value_and_given_formats(spark):
+    from aulametrics.sources.records import parse_dates
+
+    df = spark.createDataFrame([("2024-01-15",), ("2024-01-15 10:00:00",), ("2024-02-30",), ("15/01/2024",), (None,)],
+                               "fecha_registro string")
+    got = [r[0] for r in parse_dates(df).collect()]
+    assert got == [ts("2024-01-15 00:00:00"), ts("2024-01-15 10:00:00"), None, None, None]
+    with_format = [r[0] for r in parse_dates(df, formats=["dd/MM/yyyy"]).collect()]
+    assert with_format[3] == ts("2024-01-15 00:00:00")
+
+
+def test_describe_with_sketch_quartiles(spark):
+    raw = records(spark, [{"grupo_id": 1, "nota": float(n), "asistencia": 1.0} for n in range(1, 101)])
+    (row,) = stats.describe_by(clean_records(raw), "grupo_id", ["nota"], approx=True).collect()
+    assert abs(row.nota_p50 - 50.5) <= 1.0 and row.nota_count == 100
