@@ -4,7 +4,8 @@ The store is a folder of Parquet batches:
 
 * ``data/batch=<b>/``: the typed rows of one load;
 * ``quarantine/batch=<b>/``: the damaged lines of that load, with reasons;
-* ``ledger/batch=<b>/``: the upload ids the load covered, written last.
+* ``ledger/batch=<b>/``: the upload ids the load covered and the largest
+  record id in the store after it (the high-water mark), written last.
 
 A batch counts only once its ledger entry exists, so a load stopped midway
 leaves nothing visible. A load skips uploads already in the ledger; its
@@ -38,10 +39,10 @@ def _committed_batches(spark: SparkSession, store: str) -> list[int]:
     return sorted(r["batch"] for r in ledger.select("batch").distinct().collect())
 
 
-def _commit(ledger_rows: DataFrame, store: str, batch: int) -> None:
-    ledger_rows.select(F.col("upload_id").cast("bigint")).coalesce(1).write.mode("overwrite").parquet(
-        f"{store}/ledger/batch={batch}"
-    )
+def _commit(ledger_rows: DataFrame, store: str, batch: int, high_water: int) -> None:
+    ledger_rows.select(
+        F.col("upload_id").cast("bigint"), F.lit(high_water).cast("bigint").alias("max_record_id")
+    ).coalesce(1).write.mode("overwrite").parquet(f"{store}/ledger/batch={batch}")
 
 
 def read_store(spark: SparkSession, store: str, batches: list[int] | None = None) -> DataFrame:
@@ -72,7 +73,9 @@ def init_store(spark: SparkSession, store: str, records: DataFrame) -> None:
     seed.write.mode("overwrite").parquet(f"{store}/data/batch={SEED_BATCH}")
     empty = spark.createDataFrame([], "upload_id bigint, line_no bigint, reason string, raw string")
     empty.write.mode("overwrite").parquet(f"{store}/quarantine/batch={SEED_BATCH}")
-    _commit(spark.range(1).select(F.lit(None).cast("bigint").alias("upload_id")), store, SEED_BATCH)
+    written = spark.read.parquet(f"{store}/data/batch={SEED_BATCH}")
+    high_water = written.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
+    _commit(spark.range(1).select(F.lit(None).cast("bigint").alias("upload_id")), store, SEED_BATCH, high_water)
 
 
 def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataFrame) -> int:
@@ -80,7 +83,9 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
 
     New rows get record ids above every id in the store:
     ``base + (upload_id - first pending upload) * stride + line_no``, where
-    ``stride`` exceeds every pending line number.
+    ``base`` is one above the ledger's high-water mark (read from the small
+    ledger, not by scanning the store) and ``stride`` exceeds every pending
+    line number.
     """
     batches = _committed_batches(spark, store)
     if SEED_BATCH not in batches:
@@ -89,12 +94,14 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
     loaded = ledger.where(F.col("upload_id").isNotNull()).select("upload_id")
     pending_files = files.join(loaded, "upload_id", "left_anti")
     pending_lines = lines.join(pending_files.select("upload_id"), "upload_id", "left_semi")
-    bounds = pending_files.agg(F.count(F.lit(1)).alias("n"), F.min("upload_id").alias("first")).first()
+    bounds = pending_files.agg(
+        F.count(F.lit(1)).alias("n"), F.min("upload_id").alias("first"), F.max("upload_id").alias("last")
+    ).first()
     if not bounds or bounds["n"] == 0:
         return 0
     first_upload = bounds["first"]
     batch = int(first_upload)
-    base = read_store(spark, store, batches).agg(F.coalesce(F.max("record_id"), F.lit(0)) + 1).first()[0]
+    base = ledger.agg(F.max("max_record_id")).first()[0] + 1
     stride = pending_lines.agg(F.coalesce(F.max("line_no"), F.lit(0)) + 1).first()[0]
     typed = uploads.upload_ingest(pending_files, pending_lines)
     rows = typed.select(
@@ -108,7 +115,8 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
     uploads.upload_rejects(pending_files, pending_lines).write.mode("overwrite").parquet(
         f"{store}/quarantine/batch={batch}"
     )
-    _commit(pending_files.select("upload_id"), store, batch)
+    high_water = base + (bounds["last"] - first_upload) * stride + stride - 1
+    _commit(pending_files.select("upload_id"), store, batch, high_water)
     return int(bounds["n"])
 
 
