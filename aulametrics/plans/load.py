@@ -16,13 +16,14 @@ folder with the same rows. Loading the same files again adds nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulametrics.schema import RECORD_COLUMN_NAMES, RECORD_COLUMNS
 from aulametrics.session import new_work_dir
 from aulametrics.sources import uploads
-from aulametrics.sources.records import read_records, read_table
+from aulametrics.sources.records import read_records, read_table, spread
 
 SEED_BATCH = 0
 STORE_COLUMNS = ["origin", "record_id", "upload_id", "line_no", *RECORD_COLUMN_NAMES]
@@ -103,7 +104,10 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
     batch = int(first_upload)
     base = ledger.agg(F.max("max_record_id")).first()[0] + 1
     stride = pending_lines.agg(F.coalesce(F.max("line_no"), F.lit(0)) + 1).first()[0]
-    typed = uploads.upload_ingest(pending_files, pending_lines)
+    # Both outputs come from one classification of the pending lines, kept
+    # for the two writes (on disk if it does not fit in memory).
+    classified = uploads.classify_lines(pending_files, pending_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = uploads.typed_records(classified)
     rows = typed.select(
         F.lit("upload").alias("origin"),
         (F.lit(base) + (F.col("upload_id") - F.lit(first_upload)) * F.lit(stride) + F.col("line_no")).alias("record_id"),
@@ -112,9 +116,8 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
         *RECORD_COLUMN_NAMES,
     )
     rows.write.mode("overwrite").parquet(f"{store}/data/batch={batch}")
-    uploads.upload_rejects(pending_files, pending_lines).write.mode("overwrite").parquet(
-        f"{store}/quarantine/batch={batch}"
-    )
+    uploads.rejected_lines(classified).write.mode("overwrite").parquet(f"{store}/quarantine/batch={batch}")
+    classified.unpersist()
     high_water = base + (bounds["last"] - first_upload) * stride + stride - 1
     _commit(pending_files.select("upload_id"), store, batch, high_water)
     return int(bounds["n"])
@@ -125,7 +128,7 @@ def records_load(spark: SparkSession, tables_dir: str, store: str | None = None)
     load them again (which adds nothing) and return the store's rows."""
     store = store or new_work_dir(spark, "records_store")
     init_store(spark, store, read_records(spark, tables_dir))
-    files, lines = read_table(spark, tables_dir, "upload_files"), read_table(spark, tables_dir, "upload_lines")
+    files, lines = read_table(spark, tables_dir, "upload_files"), spread(read_table(spark, tables_dir, "upload_lines"))
     load_uploads(spark, store, files, lines)
     load_uploads(spark, store, files, lines)
     return read_store(spark, store)

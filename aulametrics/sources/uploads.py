@@ -139,10 +139,9 @@ def typed_value(name: str, text: Column) -> Column:
     return text
 
 
-def upload_ingest(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Typed school records, one per well-formed upload line; columns a file
-    lacks are NULL and unknown columns are ignored. Repeated lines stay."""
-    ok = _with_values(classify_lines(files, lines).where(F.col("reason").isNull()))
+def typed_records(classified: DataFrame) -> DataFrame:
+    """The typed records of the well-formed lines of ``classify_lines``' output."""
+    ok = _with_values(classified.where(F.col("reason").isNull()))
     return ok.select(
         "upload_id",
         "line_no",
@@ -150,13 +149,22 @@ def upload_ingest(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The damaged lines of ``classify_lines``' output, with the reason and raw text."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "upload_id", "line_no", "reason", F.col("line").alias("raw")
+    )
+
+
+def upload_ingest(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Typed school records, one per well-formed upload line; columns a file
+    lacks are NULL and unknown columns are ignored. Repeated lines stay."""
+    return typed_records(classify_lines(files, lines))
+
+
 def upload_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The quarantine: every line ``upload_ingest`` does not accept, with the reason."""
-    return (
-        classify_lines(files, lines)
-        .where(F.col("reason").isNotNull())
-        .select("upload_id", "line_no", "reason", F.col("line").alias("raw"))
-    )
+    return rejected_lines(classify_lines(files, lines))
 
 
 def upload_summary(files: DataFrame, lines: DataFrame) -> DataFrame:

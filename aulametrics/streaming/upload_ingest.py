@@ -11,6 +11,7 @@ folders, so after a stop and restart no file is lost or processed twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,8 +46,10 @@ def start_upload_ingest(stream: DataFrame, out: str, checkpoint: str, available_
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(*FILE_COLUMNS).dropDuplicates(["upload_id"])
         lines = batch.select("upload_id", "line_no", "line")
-        uploads.upload_ingest(files, lines).write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
-        uploads.upload_rejects(files, lines).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        classified = uploads.classify_lines(files, lines).persist(StorageLevel.MEMORY_AND_DISK)
+        uploads.typed_records(classified).write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
+        uploads.rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        classified.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
