@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulametrics.functions import exact_mean, month_label, percent, round_half_even
-from aulametrics.schema import ABSENT, FAMILY, PASSING_GRADE
+from aulametrics.schema import ABSENT, FAMILY, PASSING_GRADE, STUDENT
 from aulametrics.sources.records import require_columns
 
 GROUP_GRADE_COLUMNS = ["grupo_id", "nota"]
@@ -318,3 +318,62 @@ def grade_histogram(records: DataFrame, width: float = 0.5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("filas"))
         .orderBy("materia", "desde")
     )
+
+
+def subject_grade_trend(records: DataFrame, passing: float = PASSING_GRADE) -> DataFrame:
+    """Per subject and calendar month of the grade: grades, mean grade,
+    failures and the failure percentage, to follow a subject over the year."""
+    require_columns(records, ["materia", "timestamp", "nota"], "subject_grade_trend")
+    return (
+        records.where(F.col("materia").isNotNull() & F.col("timestamp").isNotNull() & F.col("nota").isNotNull())
+        .groupBy("materia", month_label("timestamp").alias("mes"))
+        .agg(
+            F.count(F.lit(1)).alias("notas"),
+            round_half_even(exact_mean("nota"), 2).alias("promedio_nota"),
+            _fails(passing).alias("reprobadas"),
+        )
+        .withColumn("porcentaje_reprobacion", percent("reprobadas", "notas"))
+        .orderBy("materia", "mes")
+    )
+
+
+def students_at_risk(
+    records: DataFrame,
+    min_attendance: float = 80.0,
+    max_failure_percent: float = 50.0,
+    passing: float = PASSING_GRADE,
+) -> DataFrame:
+    """Students whose own rows show low attendance or mostly failing grades.
+
+    Over the rows whose ``tipo_usuario`` is exactly 'estudiante', per student
+    id: mean attendance, graded rows, failures, failure percentage and
+    absences. A student is listed when the mean attendance is below
+    ``min_attendance`` or the failure percentage is at least
+    ``max_failure_percent``; ``motivo`` says which ('asistencia', 'notas' or
+    'ambos'). One partial aggregate per student, so a very active student
+    is combined map-side.
+    """
+    require_columns(records, ["id_estudiante", "tipo_usuario", "nota", "asistencia", "estado_asistencia"],
+                    "students_at_risk")
+    per_student = (
+        records.where((F.col("tipo_usuario") == STUDENT) & F.col("id_estudiante").isNotNull())
+        .groupBy("id_estudiante")
+        .agg(
+            F.count(F.lit(1)).alias("filas"),
+            round_half_even(exact_mean("asistencia"), 2).alias("asistencia_promedio"),
+            F.count("nota").alias("notas"),
+            _fails(passing).alias("reprobadas"),
+            F.count_if(F.col("estado_asistencia") == ABSENT).alias("ausencias"),
+        )
+        .withColumn("porcentaje_reprobacion", percent("reprobadas", "notas"))
+    )
+    low_attendance = F.coalesce(F.col("asistencia_promedio") < F.lit(min_attendance), F.lit(False))
+    failing = F.coalesce(F.col("porcentaje_reprobacion") >= F.lit(max_failure_percent), F.lit(False))
+    motivo = F.when(low_attendance & failing, "ambos").when(low_attendance, "asistencia").when(failing, "notas")
+    return (
+        per_student.withColumn("motivo", motivo)
+        .where(F.col("motivo").isNotNull())
+        .select("id_estudiante", "filas", "asistencia_promedio", "notas", "reprobadas", "porcentaje_reprobacion",
+                "ausencias", "motivo")
+        .orderBy("id_estudiante")
+    )

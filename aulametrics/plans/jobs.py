@@ -91,6 +91,15 @@ def grade_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return academics.grade_histogram(_clean(spark, tables_dir, academics.HISTOGRAM_COLUMNS))
 
 
+def subject_grade_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return academics.subject_grade_trend(_clean(spark, tables_dir, ["materia", "timestamp", "nota"]))
+
+
+def students_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["id_estudiante", "tipo_usuario", "nota", "asistencia", "estado_asistencia"]
+    return academics.students_at_risk(_clean(spark, tables_dir, cols))
+
+
 # Users, profiles and skills.
 def weekly_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.weekly_signups(_clean(spark, tables_dir, ["fecha_registro"]))

@@ -281,3 +281,16 @@ def test_describe_with_sketch_quartiles(spark):
     raw = records(spark, [{"grupo_id": 1, "nota": float(n), "asistencia": 1.0} for n in range(1, 101)])
     (row,) = stats.describe_by(clean_records(raw), "grupo_id", ["nota"], approx=True).collect()
     assert abs(row.nota_p50 - 50.5) <= 1.0 and row.nota_count == 100
+
+
+def test_students_at_risk_reasons(spark):
+    raw = records(
+        spark,
+        [{"tipo_usuario": "estudiante", "id_estudiante": 1, "asistencia": 70.0, "nota": 2.0}]
+        + [{"tipo_usuario": "estudiante", "id_estudiante": 2, "asistencia": 95.0, "nota": n} for n in [2.0, 4.0]]
+        + [{"tipo_usuario": "estudiante", "id_estudiante": 3, "asistencia": 79.99, "nota": 4.0}]
+        + [{"tipo_usuario": "estudiante", "id_estudiante": 4, "asistencia": 90.0, "nota": 3.0}]
+        + [{"tipo_usuario": "familiar", "id_estudiante": 4, "asistencia": 10.0, "nota": 1.0}],
+    )
+    got = [(r.id_estudiante, r.motivo) for r in academics.students_at_risk(clean_records(raw)).collect()]
+    assert got == [(1, "ambos"), (2, "notas"), (3, "asistencia")]
