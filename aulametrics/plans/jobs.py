@@ -307,5 +307,10 @@ def upload_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.upload_header_check(read_table(spark, tables_dir, "upload_files"))
 
 
+def upload_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed = uploads.upload_ingest(*_uploads(spark, tables_dir))
+    return uploads.upload_duplicate_records(typed, _clean(spark, tables_dir, uploads.DUPLICATE_KEYS))
+
+
 def repeated_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.repeated_upload_lines(read_table(spark, tables_dir, "upload_lines"))

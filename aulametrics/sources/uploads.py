@@ -275,3 +275,31 @@ def repeated_upload_lines(lines: DataFrame) -> DataFrame:
         .select("upload_id", "line_no", "primera_linea")
         .orderBy("upload_id", "line_no")
     )
+
+
+DUPLICATE_KEYS = ["id_estudiante", "tipo_usuario", "timestamp", "materia"]
+
+
+def upload_duplicate_records(typed: DataFrame, store: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Uploaded records that repeat a record already in the store.
+
+    ``typed`` is ``upload_ingest``'s output and ``store`` the cleaned store.
+    Two records match when they agree on every column of ``keys`` (person,
+    role, event time and subject by default), all non-null. The store side
+    is reduced to one row per key (smallest record id and number of matches)
+    before the join, so the join's keys are unique on that side; the event
+    time in the key spreads a very active student over many join partitions.
+    """
+    keys = keys or DUPLICATE_KEYS
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    store_keys = store.where(present).groupBy(*keys).agg(
+        F.min("record_id").alias("record_id"), F.count(F.lit(1)).alias("coincidencias")
+    )
+    return (
+        typed.where(present)
+        .join(store_keys, keys)
+        .select("upload_id", "line_no", "record_id", "coincidencias")
+        .orderBy("upload_id", "line_no")
+    )

@@ -90,3 +90,20 @@ def test_csv_folder_reader_splits_records_outside_quotes(spark, tmp_path):
 
 def by_name_of(files, upload_id):
     return next(name for name, r in files.items() if r.upload_id == upload_id)
+
+
+def test_upload_duplicate_records_match_the_store(spark):
+    from aulametrics.sources.records import clean_records
+    from tests.records import records, ts
+
+    when = ts("2024-01-02 10:00:00")
+    store = clean_records(records(spark, [
+        {"record_id": 7, "id_estudiante": 1, "tipo_usuario": " estudiante", "timestamp": when, "materia": "Artes"},
+        {"record_id": 3, "id_estudiante": 1, "tipo_usuario": "estudiante", "timestamp": when, "materia": "Artes"},
+        {"record_id": 9, "id_estudiante": 2, "tipo_usuario": "estudiante", "timestamp": when, "materia": None},
+    ]))
+    line = "{i},N,a@x,+57,C,estudiante,2024-01-01,2024-01-02 10:00:00,601,{m},3.5,90,presente,x,beca"
+    files, lines = frames(spark, {1: (FULL, [line.format(i=1, m="Artes"), line.format(i=1, m="Ética"),
+                                             line.format(i=2, m="")])})
+    got = [tuple(r) for r in uploads.upload_duplicate_records(uploads.upload_ingest(files, lines), store).collect()]
+    assert got == [(1, 1, 3, 2)]
