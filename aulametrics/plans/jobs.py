@@ -30,10 +30,11 @@ def write_clean_records(spark: SparkSession, tables_dir: str, out_path: str | No
 
     Later analyses read the written table instead of cleaning again. Without
     ``out_path`` the table goes to a fresh folder under the cluster's
-    checkpoint folder.
+    checkpoint folder; an existing ``out_path`` is never replaced (the write
+    fails instead).
     """
     path = out_path or new_work_dir(spark, "clean_records")
-    clean_records(read_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    clean_records(read_records(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,17 +1,19 @@
 """Loading uploaded files into the records store, exactly once.
 
-The store is a folder of Parquet batches:
-
-* ``data/batch=<b>/``: the typed rows of one load;
-* ``quarantine/batch=<b>/``: the damaged lines of that load, with reasons;
-* ``ledger/batch=<b>/``: the upload ids the load covered and the largest
-  record id in the store after it (the high-water mark), written last.
-
-A batch counts only once its ledger entry exists, so a load stopped midway
-leaves nothing visible. A load skips uploads already in the ledger; its
-batch id and record ids are functions of the committed store and the
-pending uploads, so re-running it after a stop rewrites the same batch
-folder with the same rows. Loading the same files again adds nothing.
+The store is a folder of Parquet batches, each written as a fresh attempt:
+
+* ``data/batch=<b>/attempt=<a>/``: the typed rows of one load;
+* ``quarantine/batch=<b>/attempt=<a>/``: the damaged lines of that load;
+* ``ledger/batch=<b>/attempt=<a>/``: the upload ids the load covered and
+  the largest record id in the store after it (the high-water mark),
+  written last.
+
+A batch counts only through the attempt its ledger entry names, so a load
+stopped midway leaves nothing visible and nothing to delete: the next run
+writes a new attempt. A load skips uploads already in the ledger; its batch
+id and record ids are functions of the committed store and the pending
+uploads, so a re-run after a stop writes the same rows. Loading the same
+files again adds nothing. Nothing in the store is ever overwritten.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulametrics.schema import RECORD_COLUMN_NAMES, RECORD_COLUMNS
-from aulametrics.session import new_work_dir
+from aulametrics.session import new_attempt_id, new_work_dir
 from aulametrics.sources import uploads
 from aulametrics.sources.records import read_records, read_table, spread
 
@@ -29,41 +31,56 @@ SEED_BATCH = 0
 STORE_COLUMNS = ["origin", "record_id", "upload_id", "line_no", *RECORD_COLUMN_NAMES]
 
 
-def _committed_batches(spark: SparkSession, store: str) -> list[int]:
+def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
     try:
-        ledger = spark.read.parquet(f"{store}/ledger")
+        return spark.read.option("basePath", f"{store}/ledger").parquet(f"{store}/ledger")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return []
+            return None
         raise
+
+
+def _committed(spark: SparkSession, store: str) -> list[str]:
+    """Committed attempts as 'batch/attempt' keys, one per load."""
+    ledger = _ledger(spark, store)
+    if ledger is None:
+        return []
+    keys = ledger.select(F.concat_ws("/", "batch", "attempt").alias("k")).distinct()
     # One row per load: the number of loads, not of rows, reaches the driver.
-    return sorted(r["batch"] for r in ledger.select("batch").distinct().collect())
+    return sorted(r["k"] for r in keys.collect())
+
+
+def _committed_rows(spark: SparkSession, folder: str, committed: list[str]) -> DataFrame:
+    rows = spark.read.option("basePath", folder).parquet(folder)
+    return rows.where(F.concat_ws("/", "batch", "attempt").isin(committed))
+
+
+def _batch(key: str) -> int:
+    return int(key.split("/")[0])
 
 
-def _commit(ledger_rows: DataFrame, store: str, batch: int, high_water: int) -> None:
+def _commit(ledger_rows: DataFrame, store: str, batch: int, attempt: str, high_water: int) -> None:
     ledger_rows.select(
         F.col("upload_id").cast("bigint"), F.lit(high_water).cast("bigint").alias("max_record_id")
-    ).coalesce(1).write.mode("overwrite").parquet(f"{store}/ledger/batch={batch}")
+    ).coalesce(1).write.parquet(f"{store}/ledger/batch={batch}/attempt={attempt}")
 
 
-def read_store(spark: SparkSession, store: str, batches: list[int] | None = None) -> DataFrame:
-    """The committed rows of the store (of ``batches`` when given)."""
-    batches = _committed_batches(spark, store) if batches is None else batches
-    data = spark.read.option("basePath", f"{store}/data").parquet(f"{store}/data")
-    return data.where(F.col("batch").isin(batches)).select(*STORE_COLUMNS)
+def read_store(spark: SparkSession, store: str, committed: list[str] | None = None) -> DataFrame:
+    """The committed rows of the store."""
+    committed = _committed(spark, store) if committed is None else committed
+    return _committed_rows(spark, f"{store}/data", committed).select(*STORE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """The damaged lines of every committed load."""
-    batches = _committed_batches(spark, store)
-    rows = spark.read.option("basePath", f"{store}/quarantine").parquet(f"{store}/quarantine")
-    return rows.where(F.col("batch").isin(batches)).drop("batch")
+    return _committed_rows(spark, f"{store}/quarantine", _committed(spark, store)).drop("batch", "attempt")
 
 
 def init_store(spark: SparkSession, store: str, records: DataFrame) -> None:
     """Seed an empty store with the records store's rows as they are, copies included."""
-    if SEED_BATCH in _committed_batches(spark, store):
+    if any(_batch(k) == SEED_BATCH for k in _committed(spark, store)):
         return
+    attempt = new_attempt_id()
     seed = records.select(
         F.lit("store").alias("origin"),
         "record_id",
@@ -71,12 +88,13 @@ def init_store(spark: SparkSession, store: str, records: DataFrame) -> None:
         F.lit(None).cast("bigint").alias("line_no"),
         *[F.col(c).cast(t) if c in records.columns else F.lit(None).cast(t).alias(c) for c, t in RECORD_COLUMNS],
     )
-    seed.write.mode("overwrite").parquet(f"{store}/data/batch={SEED_BATCH}")
+    seed.write.parquet(f"{store}/data/batch={SEED_BATCH}/attempt={attempt}")
     empty = spark.createDataFrame([], "upload_id bigint, line_no bigint, reason string, raw string")
-    empty.write.mode("overwrite").parquet(f"{store}/quarantine/batch={SEED_BATCH}")
-    written = spark.read.parquet(f"{store}/data/batch={SEED_BATCH}")
+    empty.write.parquet(f"{store}/quarantine/batch={SEED_BATCH}/attempt={attempt}")
+    written = spark.read.parquet(f"{store}/data/batch={SEED_BATCH}/attempt={attempt}")
     high_water = written.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
-    _commit(spark.range(1).select(F.lit(None).cast("bigint").alias("upload_id")), store, SEED_BATCH, high_water)
+    no_upload = spark.range(1).select(F.lit(None).cast("bigint").alias("upload_id"))
+    _commit(no_upload, store, SEED_BATCH, attempt, high_water)
 
 
 def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataFrame) -> int:
@@ -88,10 +106,10 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
     ledger, not by scanning the store) and ``stride`` exceeds every pending
     line number.
     """
-    batches = _committed_batches(spark, store)
-    if SEED_BATCH not in batches:
+    committed = _committed(spark, store)
+    if not any(_batch(k) == SEED_BATCH for k in committed):
         raise RuntimeError(f"{store} is not an initialised records store")
-    ledger = spark.read.parquet(f"{store}/ledger").where(F.col("batch").isin(batches))
+    ledger = _committed_rows(spark, f"{store}/ledger", committed)
     loaded = ledger.where(F.col("upload_id").isNotNull()).select("upload_id")
     pending_files = files.join(loaded, "upload_id", "left_anti")
     pending_lines = lines.join(pending_files.select("upload_id"), "upload_id", "left_semi")
@@ -102,24 +120,24 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
         return 0
     first_upload = bounds["first"]
     batch = int(first_upload)
+    attempt = new_attempt_id()
     base = ledger.agg(F.max("max_record_id")).first()[0] + 1
     stride = pending_lines.agg(F.coalesce(F.max("line_no"), F.lit(0)) + 1).first()[0]
     # Both outputs come from one classification of the pending lines, kept
     # for the two writes (on disk if it does not fit in memory).
     classified = uploads.classify_lines(pending_files, pending_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    typed = uploads.typed_records(classified)
-    rows = typed.select(
+    rows = uploads.typed_records(classified).select(
         F.lit("upload").alias("origin"),
         (F.lit(base) + (F.col("upload_id") - F.lit(first_upload)) * F.lit(stride) + F.col("line_no")).alias("record_id"),
         "upload_id",
         "line_no",
         *RECORD_COLUMN_NAMES,
     )
-    rows.write.mode("overwrite").parquet(f"{store}/data/batch={batch}")
-    uploads.rejected_lines(classified).write.mode("overwrite").parquet(f"{store}/quarantine/batch={batch}")
+    rows.write.parquet(f"{store}/data/batch={batch}/attempt={attempt}")
+    uploads.rejected_lines(classified).write.parquet(f"{store}/quarantine/batch={batch}/attempt={attempt}")
     classified.unpersist()
     high_water = base + (bounds["last"] - first_upload) * stride + stride - 1
-    _commit(pending_files.select("upload_id"), store, batch, high_water)
+    _commit(pending_files.select("upload_id"), store, batch, attempt, high_water)
     return int(bounds["n"])
 
 

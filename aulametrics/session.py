@@ -8,6 +8,7 @@ folder is made under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,3 +60,9 @@ def recommended_settings(
         shuffled = int(input_bytes * shuffled_fraction)
         settings["spark.sql.shuffle.partitions"] = str(max(200, -(-shuffled // target_partition_bytes)))
     return settings
+
+
+def new_attempt_id() -> str:
+    """A fresh, time-ordered name for one write attempt: a retried write goes
+    to a new folder instead of replacing an earlier one."""
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"

@@ -5,9 +5,10 @@ of a record (same ``record_id``) adds nothing: the stream keeps the ids it
 has counted in its state store. Rows are never dropped for lateness (no
 watermark), so late rows count in their own month or band. Counts are
 grouped aggregates in update mode; each micro-batch writes the rows whose
-count changed to ``<table>/batch_id=<n>``, overwriting that folder if the
-batch is replayed after a restart, and readers take each key's row from the
-latest batch. The checkpoint makes a restart resume exactly.
+count changed to ``<table>/batch_id=<n>/attempt=<a>``, a fresh folder per
+write, so a batch replayed after a restart adds a second, identical attempt
+and nothing is overwritten. Readers take each key's row from the latest
+batch and attempt. The checkpoint makes a restart resume exactly.
 
 The id state grows with the number of distinct records counted; on a
 cluster, run these with the RocksDB state store provider
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aulametrics.functions import month_label, strip
 from aulametrics.operators.family import in_band
 from aulametrics.schema import ABSENT, ACCESS_BANDS, FAMILY
+from aulametrics.session import new_attempt_id
 from aulametrics.sources.records import store_schema
 
 
@@ -83,7 +85,7 @@ def write_updates(counts: DataFrame, table: str, checkpoint: str, available_now:
     """Start a query writing each micro-batch's changed counts to ``table``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.parquet(f"{table}/batch_id={batch_id}/attempt={new_attempt_id()}")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -91,9 +93,9 @@ def write_updates(counts: DataFrame, table: str, checkpoint: str, available_now:
 
 
 def latest_counts(spark: SparkSession, table: str, keys: list[str], value: str) -> DataFrame:
-    """Each key's count from the latest batch that changed it."""
+    """Each key's count from the latest batch (and attempt) that changed it."""
     updates = spark.read.parquet(table)
-    return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+    return updates.groupBy(*keys).agg(F.max_by(value, F.struct("batch_id", "attempt")).alias(value))
 
 
 def band_table(spark: SparkSession, table: str) -> DataFrame:

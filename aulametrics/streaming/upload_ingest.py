@@ -3,19 +3,23 @@
 Each arriving file carries whole uploads: their lines together with the
 upload's file row (name, time, account, header). Every micro-batch is
 parsed with the batch ingest rules; typed rows go to
-``<out>/records/batch_id=<n>`` and damaged lines to
-``<out>/quarantine/batch_id=<n>``. The file source logs which files each
-batch covers before running it, and a replayed batch overwrites its own
-folders, so after a stop and restart no file is lost or processed twice.
+``<out>/records/batch_id=<n>/attempt=<a>`` and damaged lines to
+``<out>/quarantine/batch_id=<n>/attempt=<a>``, a fresh attempt folder per
+write. The file source logs which files each batch covers before running
+it, so a batch replayed after a stop covers the same files; readers keep
+only the latest complete attempt of each batch, so no file is lost or
+counted twice, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from aulametrics.session import new_attempt_id
 from aulametrics.sources import uploads
 
 ARRIVAL_SCHEMA = T.StructType(
@@ -46,9 +50,11 @@ def start_upload_ingest(stream: DataFrame, out: str, checkpoint: str, available_
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(*FILE_COLUMNS).dropDuplicates(["upload_id"])
         lines = batch.select("upload_id", "line_no", "line")
+        attempt = new_attempt_id()
         classified = uploads.classify_lines(files, lines).persist(StorageLevel.MEMORY_AND_DISK)
-        uploads.typed_records(classified).write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
-        uploads.rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        typed = uploads.typed_records(classified)
+        typed.write.parquet(f"{out}/records/batch_id={batch_id}/attempt={attempt}")
+        uploads.rejected_lines(classified).write.parquet(f"{out}/quarantine/batch_id={batch_id}/attempt={attempt}")
         classified.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_batch)
@@ -56,9 +62,18 @@ def start_upload_ingest(stream: DataFrame, out: str, checkpoint: str, available_
     return writer.start()
 
 
+def _latest_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    rows = spark.read.parquet(folder)
+    # One row per micro-batch: the attempt written last.
+    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+
+
 def ingested_records(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/records").drop("batch_id")
+    """The typed rows of every micro-batch, each batch counted once."""
+    return _latest_attempts(spark, f"{out}/records")
 
 
 def ingested_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    """The damaged lines of every micro-batch, each batch counted once."""
+    return _latest_attempts(spark, f"{out}/quarantine")
