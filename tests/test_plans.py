@@ -14,6 +14,7 @@ JOBS = [
 ]
 WHOLE_ROW = {"column_quality", "redelivered_records", "dataset_overview"}
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"]
+CROSS_JOINS = ["CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
 def plan_text(df) -> str:
@@ -27,6 +28,7 @@ def plan_text(df) -> str:
 def test_job_plan_has_no_python_and_prunes_columns(spark, data_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert not [node for node in PYTHON_NODES if node in plan]
+    assert not [node for node in CROSS_JOINS if node in plan]
     if "school_records" in plan and name not in WHOLE_ROW:
         schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
         assert schemas and all("habilidades" not in s or "tipo_apoyo" not in s for s in schemas)
