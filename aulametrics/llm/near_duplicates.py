@@ -36,7 +36,7 @@ BANDS, ROWS = 20, 5
 COMMON = 0.01  # words in a smaller share of documents all count as this rare
 BLOCK = 1 << 15
 FIRST_MET, MORE_MET = 8, 16
-PLAUSIBLE = 0.6
+PLAUSIBLE, PLAUSIBLE_LATER = 0.6, 0.7  # later meetings are many, and one link of several is enough
 
 
 @dataclass
@@ -180,17 +180,17 @@ def signed(docs: DataFrame, weights: Broadcast) -> DataFrame:
     return rows.mapInArrow(sign, f"doc_id {kind}, key binary, sketch binary, bands array<long>")
 
 
-def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs whose samples agree nearly as often as those of similar texts do.
+def plausible(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """The pairs whose samples agree in a share of ``least`` or more.
 
-    Of 100 samples, texts at the threshold share 80, give or take 4; asking
-    for ``PLAUSIBLE`` loses one such pair in a million and saves comparing texts.
+    Of 100 samples, texts at the threshold share 80, give or take 4. Asking for
+    60 loses one such pair in a million and saves comparing texts.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(len(batch), -1) for c in ("one", "other"))
-            yield batch.select(["a", "b"]).filter(pa.array((one == other).mean(axis=1) >= PLAUSIBLE))
+            yield batch.select(["a", "b"]).filter(pa.array((one == other).mean(axis=1) >= least))
 
     both = pairs.join(sketches.select(F.col("key").alias("a"), F.col("sketch").alias("one")), "a")
     both = both.join(sketches.select(F.col("key").alias("b"), F.col("sketch").alias("other")), "b")
@@ -253,7 +253,7 @@ def similar_classes(docs: DataFrame, signatures: DataFrame, weights: Broadcast)
         others = placed.where(F.col("place") * F.col("size") < met).select("bucket", F.col("key").alias("other"), "class")
         pairs = apart.join(others, "bucket").where("own != class").select(
             F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
-        links = similarities(plausible(pairs, sketches), texts, weights).where(F.col("similarity") >= SIMILAR).select("a", "b")
+        links = similarities(plausible(pairs, sketches, PLAUSIBLE if met == FIRST_MET else PLAUSIBLE_LATER), texts, weights).where(F.col("similarity") >= SIMILAR).select("a", "b")
         classes = components(links.unionByName(classes.select(F.col("key").alias("a"), F.col("class").alias("b"))))
         if met >= largest:
             break
