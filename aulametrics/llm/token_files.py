@@ -204,7 +204,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         for batch in batches:
             if not len(batch):
                 continue
-            out = out or system.open_output_stream(path)
+            out = out or system.open_output_stream(path, compression=None)  # frames are compressed one by one
             ids, bounds = encoder(batch.column("text"))
             for k in range(len(batch)):
                 data = ids[bounds[k]: bounds[k + 1]].astype("<u4").tobytes() + end
