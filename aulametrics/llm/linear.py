@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulametrics.llm.words import in_pieces
+
 BITS = 20  # the indicators' numbers go up to 2 to this power
 
 #: From a column of texts: for every indicator that a text has, once, the text's row and the indicator's number.
@@ -107,7 +109,7 @@ def fit(sample: DataFrame, indicators: Indicators) -> Model:
     """Extract the sample's indicators on the executors and train on the driver."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             rows, found = indicators(batch.column("text"))
             bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
             yield pa.RecordBatch.from_pydict({
@@ -128,7 +130,7 @@ def score(docs: DataFrame, model: Model, indicators: Indicators) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             scores = model.value.score(len(batch), *indicators(batch.column("text")))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64())})
 

@@ -7,6 +7,8 @@ batch of documents costs a few array passes instead of a Python call a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -44,6 +46,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that arrays made from them stay small."""
+    for batch in batches:
+        bounds = text_bytes(batch.column("text"))[1]
+        at = 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of a 64-bit hash over all bits."""
     h = (h ^ (h >> np.uint64(32))) * _MIX
