@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from aulametrics.llm.components import components
 from aulametrics.llm.tables import settle
-from aulametrics.llm.words import mix, ragged, shingle_hashes, word_hashes
+from aulametrics.llm.words import in_pieces, mix, ragged, shingle_hashes, word_hashes
 
 SIMILAR = 0.8
 BANDS, ROWS = 20, 5
@@ -168,7 +168,7 @@ def signed(docs: DataFrame, weights: Broadcast) -> DataFrame:
     sampler = Sampler(BANDS * ROWS)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             keys = band_keys(batch.column("text"), weights.value, sampler)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "key": batch.column("key"),
