@@ -48,12 +48,13 @@ def exact_mean(c: Column | str) -> Column:
     """Mean of the non-null values, summed exactly in decimal.
 
     A floating-point ``avg`` depends on summation order, which moves values
-    that sit on a rounding tie; a decimal sum does not. Grades and
-    attendance carry at most two decimals, well inside DECIMAL(18, 6).
+    that sit on a rounding tie; a decimal sum does not. If any value is too
+    large for DECIMAL(28, 6), the mean is the plain floating-point one.
     """
     c = _col(c)
-    total = F.sum(c.try_cast("decimal(18,6)")).cast("double")
-    return F.try_divide(total, F.count(c))
+    exact = c.try_cast("decimal(28,6)")
+    total = F.try_sum(exact).cast("double")
+    return F.when((F.count(exact) == F.count(c)) & total.isNotNull(), F.try_divide(total, F.count(c))).otherwise(F.avg(c))
 
 
 def percent(part: Column | str, whole: Column | str, digits: int = 2) -> Column:
@@ -91,17 +92,16 @@ def pearson(y: Column | str, x: Column | str) -> Column:
 
 
 def scaled_quantiles(c: Column | str, quantiles: list[float], digits: int = 2) -> list[Column]:
-    """Linearly interpolated quantiles of values with at most ``digits``
-    decimals, rounded half-even to ``digits`` decimals without floating error.
-
-    The values are scaled to integers before ``percentile``; interpolating
-    between two integers at a quarter step is exact in binary, so a quantile
-    that falls exactly half-way between two rounded values is rounded to
-    even, not to whichever side the floating-point interpolation lands on.
-    ``percentile`` keeps one counter per distinct value, which a fixed
-    decimal scale bounds.
+    """Linearly interpolated quantiles, rounded half-even to ``digits`` decimals.
+
+    The values are scaled before ``percentile``, and one that has at most
+    ``digits`` decimals becomes a whole number. Interpolating between whole
+    numbers at a quarter step is exact in binary, so a quantile half-way
+    between two rounded values is rounded to even, not to whichever side the
+    floating-point interpolation lands on. Other values keep all their digits.
     """
     scale = float(10 ** digits)
-    scaled = F.rint(_col(c).cast("double") * F.lit(scale)).cast("bigint")
+    exact = _col(c).cast("double") * F.lit(scale)
+    scaled = F.when(F.abs(exact - F.rint(exact)) < 1e-6, F.rint(exact)).otherwise(exact)
     q = F.percentile(scaled, F.array(*[F.lit(x) for x in quantiles]))
     return [F.rint(F.element_at(q, i + 1)) / F.lit(scale) for i in range(len(quantiles))]

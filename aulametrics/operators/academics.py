@@ -360,7 +360,7 @@ def students_at_risk(
         .groupBy("id_estudiante")
         .agg(
             F.count(F.lit(1)).alias("filas"),
-            round_half_even(exact_mean("asistencia"), 2).alias("asistencia_promedio"),
+            exact_mean("asistencia").alias("asistencia_promedio"),
             F.count("nota").alias("notas"),
             _fails(passing).alias("reprobadas"),
             F.count_if(F.col("estado_asistencia") == ABSENT).alias("ausencias"),
@@ -368,11 +368,12 @@ def students_at_risk(
         .withColumn("porcentaje_reprobacion", percent("reprobadas", "notas"))
     )
     low_attendance = F.coalesce(F.col("asistencia_promedio") < F.lit(min_attendance), F.lit(False))
-    failing = F.coalesce(F.col("porcentaje_reprobacion") >= F.lit(max_failure_percent), F.lit(False))
+    failing = (F.col("notas") > 0) & (100.0 * F.col("reprobadas") >= F.lit(max_failure_percent) * F.col("notas"))
     motivo = F.when(low_attendance & failing, "ambos").when(low_attendance, "asistencia").when(failing, "notas")
     return (
         per_student.withColumn("motivo", motivo)
         .where(F.col("motivo").isNotNull())
+        .withColumn("asistencia_promedio", round_half_even("asistencia_promedio", 2))
         .select("id_estudiante", "filas", "asistencia_promedio", "notas", "reprobadas", "porcentaje_reprobacion",
                 "ausencias", "motivo")
         .orderBy("id_estudiante")

@@ -172,9 +172,9 @@ def grades_by_family_engagement(records: DataFrame) -> DataFrame:
         .agg(
             F.coalesce(F.bool_or(student_row), F.lit(False)).alias("_student"),
             F.coalesce(F.bool_or(_is(FAMILY)), F.lit(False)).alias("con_consultas"),
-            F.sum(on_student_rows("nota").try_cast("decimal(18,6)")).alias("_nota_sum"),
+            F.sum(on_student_rows("nota").try_cast("decimal(28,6)")).alias("_nota_sum"),
             F.count(on_student_rows("nota")).alias("_nota_n"),
-            F.sum(on_student_rows("asistencia").try_cast("decimal(18,6)")).alias("_asis_sum"),
+            F.sum(on_student_rows("asistencia").try_cast("decimal(28,6)")).alias("_asis_sum"),
             F.count(on_student_rows("asistencia")).alias("_asis_n"),
         )
         .where("_student")

@@ -26,35 +26,35 @@ def executive_summary(records: DataFrame) -> DataFrame:
     )
 
 
-# Report sections in order: name, columns required, operator, rows shown (None: all).
-SECTIONS: list[tuple[str, list[str], Callable[[DataFrame], DataFrame], int | None]] = [
-    ("weekly_signups", ["fecha_registro"], users.weekly_signups, None),
-    ("user_type_share", ["tipo_usuario"], users.user_type_share, None),
-    ("profile_completeness", users.PROFILE_COLUMNS, users.profile_completeness, None),
-    ("top_skills", ["habilidades"], users.top_skills, None),
-    ("family_consults", ["id_estudiante", "tipo_usuario", "timestamp"], family.family_consults, 10),
-    ("family_coverage", ["id_estudiante", "tipo_usuario", "timestamp"], family.family_coverage, None),
-    ("family_access_bands", ["timestamp", "tipo_usuario"], family.family_access_bands, None),
-    ("group_grade_mean", ["grupo_id", "nota"], academics.group_grade_mean, None),
-    ("subject_failure_rate", ["materia", "nota"], academics.subject_failure_rate, 10),
-    ("student_attendance_mean", ["id_estudiante", "asistencia"], academics.student_attendance_mean, 15),
-    ("recurrent_absences", ["id_estudiante", "estado_asistencia"], academics.recurrent_absences, None),
-    ("top_support_types", ["tipo_apoyo"], support.top_support_types, None),
-    ("top_support_mix", ["tipo_apoyo"], support.top_support_mix, None),
-    ("monthly_requests", ["timestamp"], support.monthly_requests, None),
-    ("group_describe", ["grupo_id", "nota", "asistencia"], stats.group_describe, None),
-    ("grade_attendance_corr", ["nota", "asistencia"], stats.grade_attendance_corr, None),
-    ("correlation_matrix", stats.MATRIX_COLUMNS, stats.correlation_matrix, None),
-    ("executive_summary", ["tipo_usuario", "nota", "asistencia"], executive_summary, None),
+# Report sections in order: name, columns required, operator.
+SECTIONS: list[tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = [
+    ("weekly_signups", ["fecha_registro"], users.weekly_signups),
+    ("user_type_share", ["tipo_usuario"], users.user_type_share),
+    ("profile_completeness", users.PROFILE_COLUMNS, users.profile_completeness),
+    ("top_skills", ["habilidades"], users.top_skills),
+    ("family_consults", ["id_estudiante", "tipo_usuario", "timestamp"], family.family_consults),
+    ("family_coverage", ["id_estudiante", "tipo_usuario", "timestamp"], family.family_coverage),
+    ("family_access_bands", ["timestamp", "tipo_usuario"], family.family_access_bands),
+    ("group_grade_mean", ["grupo_id", "nota"], academics.group_grade_mean),
+    ("subject_failure_rate", ["materia", "nota"], academics.subject_failure_rate),
+    ("student_attendance_mean", ["id_estudiante", "asistencia"], academics.student_attendance_mean),
+    ("recurrent_absences", ["id_estudiante", "estado_asistencia"], academics.recurrent_absences),
+    ("top_support_types", ["tipo_apoyo"], support.top_support_types),
+    ("top_support_mix", ["tipo_apoyo"], support.top_support_mix),
+    ("monthly_requests", ["timestamp"], support.monthly_requests),
+    ("group_describe", ["grupo_id", "nota", "asistencia"], stats.group_describe),
+    ("grade_attendance_corr", ["nota", "asistencia"], stats.grade_attendance_corr),
+    ("correlation_matrix", stats.MATRIX_COLUMNS, stats.correlation_matrix),
+    ("executive_summary", ["tipo_usuario", "nota", "asistencia"], executive_summary),
 ]
 
 
 def full_report(records: DataFrame) -> dict[str, DataFrame]:
     """Every report section whose columns exist, in report order, over one
-    cleaned table. Sections lacking a column are skipped. The caller should
+    cleaned table, with all its rows. Sections lacking a column are skipped. The caller should
     pass a table that is written or persisted, since each section scans it."""
     out: dict[str, DataFrame] = {}
-    for name, needed, operator, shown in SECTIONS:
+    for name, needed, operator in SECTIONS:
         if name == "profile_completeness":
             present = [c for c in needed if c in records.columns]
             if not present:
@@ -66,8 +66,7 @@ def full_report(records: DataFrame) -> dict[str, DataFrame]:
             continue
         if any(c not in records.columns for c in needed):
             continue
-        result = operator(records)
-        out[name] = result.limit(shown) if shown is not None else result
+        out[name] = operator(records)
     return out
 
 

@@ -25,20 +25,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table whose scan yields fewer partitions than the cluster has
-    cores (a small file stored as one row group) before CPU-heavy per-row
-    work. A large table already scans as many partitions and is left alone."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # A session without access to the plan's partitions (a remote
-        # client) keeps the scan's own parallelism.
-        return df
-    return df if partitions >= cores else df.repartition(cores)
-
-
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records store as delivered, copies included."""
     return read_table(spark, tables_dir, STORE_TABLE)

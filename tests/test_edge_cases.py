@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from aulametrics.functions import exact_mean, scaled_quantiles
 from aulametrics.operators import academics, activity, family, quality, stats, support, users
 from aulametrics.plans import report
 from aulametrics.sources.records import clean_records
@@ -294,3 +295,19 @@ def test_students_at_risk_reasons(spark):
     )
     got = [(r.id_estudiante, r.motivo) for r in academics.students_at_risk(clean_records(raw)).collect()]
     assert got == [(1, "ambos"), (2, "notas"), (3, "asistencia")]
+
+
+def test_means_and_quartiles_keep_large_and_fine_values(spark):
+    rows = spark.createDataFrame([(1e13, 1.0049), (1.0, 1.0149)], "large double, fine double")
+    assert rows.agg(exact_mean("large")).first()[0] == (1e13 + 1) / 2
+    assert rows.agg(scaled_quantiles("fine", [0.25])[0]).first()[0] == 1.01
+    huge = spark.createDataFrame([(1e30,), (1.0,)], "x double")
+    assert huge.agg(exact_mean("x")).first()[0] == 5e29
+    assert huge.agg(scaled_quantiles("x", [1.0])[0]).first()[0] == pytest.approx(1e30)
+
+
+def test_students_at_risk_compares_before_rounding(spark):
+    rows = spark.createDataFrame(
+        [(1, "estudiante", 5.0, 79.99, "presente"), (1, "estudiante", 5.0, 80.0, "presente"), (2, "estudiante", 5.0, 80.0, "presente")],
+        "id_estudiante long, tipo_usuario string, nota double, asistencia double, estado_asistencia string")
+    assert [r.id_estudiante for r in academics.students_at_risk(rows).collect()] == [1]

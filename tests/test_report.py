@@ -27,7 +27,7 @@ def _sample(spark):
 def test_sections_follow_the_columns_present(spark):
     clean = _sample(spark)
     full = report.full_report(clean)
-    assert list(full) == [name for name, _, _, _ in report.SECTIONS]
+    assert list(full) == [name for name, _, _ in report.SECTIONS]
     partial = report.full_report(clean.drop("materia", "direccion", "email"))
     assert "subject_failure_rate" not in partial and "profile_completeness" in partial
     assert len(full["family_consults"].collect()) <= 10
