@@ -9,9 +9,12 @@ weighted Jaccard similarity. Samples are banded; texts that share a band are
 candidates, and candidates are verified by their exact weighted Jaccard.
 
 A band's bucket can hold a third of all texts, so its members do not all meet.
-They meet a few members each; those still apart from the bucket's largest class
-meet more of them, round by round. Connected components of the verified links
-are the classes. Equal texts are one text here and never meet.
+Copies of one text differ from each other by the edits of both, but from a copy
+with few edits by little more than their own. So each member first meets the
+bucket's central members, which share the most buckets with others; that finds
+nearly every link. Members still apart from the bucket's largest class are then
+held against all others, by finer sketches and in blocks. Connected components
+of the verified links are the classes. Equal texts are one text and never meet.
 """
 
 from __future__ import annotations
@@ -29,14 +32,16 @@ from pyspark.sql import functions as F
 
 from aulametrics.llm.components import components
 from aulametrics.llm.tables import settle
-from aulametrics.llm.words import in_pieces, mix, ragged, shingle_hashes, word_hashes
+from aulametrics.llm.words import in_pieces, mix, ragged, shingle_hashes, text_bytes, word_hashes
 
 SIMILAR = 0.8
 BANDS, ROWS = 20, 5
 COMMON = 0.01  # words in a smaller share of documents all count as this rare
 BLOCK = 1 << 15
-FIRST_MET, MORE_MET = 8, 16
-PLAUSIBLE, PLAUSIBLE_LATER = 0.6, 0.7  # later meetings are many, and one link of several is enough
+CENTRAL = 6  # members of a bucket that all others meet
+TOGETHER = 8192  # texts in a block of a bucket
+SAMPLES, FINE_SAMPLES = BANDS * ROWS, 4 * BANDS * ROWS
+PLAUSIBLE, PLAUSIBLE_FINE = 0.6, 0.75  # 5 and 2.5 standard deviations below the threshold
 
 
 @dataclass
@@ -138,7 +143,10 @@ class Sampler:
 
 
 def band_keys(texts: pa.Array, weights: WordWeights, sampler: Sampler) -> list[tuple[np.ndarray, bytes] | None]:
-    """For each text the ``BANDS`` keys of its bands, and a sketch with one byte of every sample; None without a shingle."""
+    """For each text the ``BANDS`` keys of its bands, and a sketch with one byte of every sample; None without a shingle.
+
+    The bands use the first samples, which are the same however many are drawn.
+    """
     shingles, weight, bounds = weighted_shingles(texts, weights)
     some = np.flatnonzero(np.diff(bounds))
     keys: list[tuple[np.ndarray, bytes] | None] = [None] * len(texts)
@@ -147,11 +155,12 @@ def band_keys(texts: pa.Array, weights: WordWeights, sampler: Sampler) -> list[t
         to = max(at + 1, int(np.searchsorted(bounds[some], bounds[some[at]] + BLOCK)))
         begin, end = bounds[some[at]], bounds[some[to - 1] + 1]
         drawn = sampler(shingles[begin:end], weight[begin:end], bounds[some[at:to]] - begin)
-        bits = drawn.view(np.uint32).astype(np.uint64).reshape(BANDS, ROWS, -1)
-        bands = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], bits.shape[2], axis=1)
+        bits = drawn.view(np.uint32).astype(np.uint64)
+        banded = bits[:SAMPLES].reshape(BANDS, ROWS, -1)
+        bands = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], bits.shape[1], axis=1)
         for row in range(ROWS):
-            bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + bits[:, row])
-        sketches = (mix(bits) & np.uint64(255)).astype(np.uint8).reshape(BANDS * ROWS, -1).T.copy()
+            bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + banded[:, row])
+        sketches = (mix(bits) & np.uint64(255)).astype(np.uint8).T.copy()
         for i, own, sketch in zip(some[at:to], bands.T.copy().view(np.int64), sketches):
             keys[i] = own, sketch.tobytes()
         at = to
@@ -163,9 +172,9 @@ def text_key() -> Column:
     return F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")))
 
 
-def signed(docs: DataFrame, weights: Broadcast) -> DataFrame:
+def signed(docs: DataFrame, weights: Broadcast, samples: int = SAMPLES) -> DataFrame:
     """``doc_id``, ``key`` of the text, its ``sketch`` and ``bands``, both null for texts under five words."""
-    sampler = Sampler(BANDS * ROWS)
+    sampler = Sampler(samples)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
@@ -180,8 +189,8 @@ def signed(docs: DataFrame, weights: Broadcast) -> DataFrame:
     return rows.mapInArrow(sign, f"doc_id {kind}, key binary, sketch binary, bands array<long>")
 
 
-def plausible(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """The pairs whose samples agree in a share of ``least`` or more.
+def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs whose samples agree in a share of ``PLAUSIBLE`` or more.
 
     Of 100 samples, texts at the threshold share 80, give or take 4. Asking for
     60 loses one such pair in a million and saves comparing texts.
@@ -190,7 +199,7 @@ def plausible(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(len(batch), -1) for c in ("one", "other"))
-            yield batch.select(["a", "b"]).filter(pa.array((one == other).mean(axis=1) >= least))
+            yield batch.select(["a", "b"]).filter(pa.array((one == other).mean(axis=1) >= PLAUSIBLE))
 
     both = pairs.join(sketches.select(F.col("key").alias("a"), F.col("sketch").alias("one")), "a")
     both = both.join(sketches.select(F.col("key").alias("b"), F.col("sketch").alias("other")), "b")
@@ -217,48 +226,89 @@ def similarities(pairs: DataFrame, texts: DataFrame, weights: Broadcast) -> Data
 
 
 def shared_buckets(signatures: DataFrame) -> DataFrame:
-    """(``bucket``, ``key``, ``size``, ``place``) of the texts that share a band with another.
+    """(``bucket``, ``key``, ``size``, ``met``) of the texts that share a band with another.
 
-    ``place`` is a number from 0 up to 1 by which a bucket's members are drawn.
+    ``met`` is the sum of the sizes of a text's buckets: high for central texts.
     """
     once = signatures.where("bands is not null").groupBy("key").agg(F.first("bands").alias("bands"))
     members = once.select("key", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    place = F.shiftrightunsigned(F.xxhash64("key", "bucket"), 11).cast("double") / F.lit(float(2**53))
-    return settle(members.join(sizes, "bucket").withColumn("place", place), "bucket-members")
+    members = members.join(sizes, "bucket").withColumn("met", F.sum("size").over(Window.partitionBy("key")))
+    return settle(members, "bucket-members")
 
 
-def similar_classes(docs: DataFrame, signatures: DataFrame, weights: Broadcast) -> DataFrame:
-    """(``key``, ``class``) of the texts that resemble another text.
+def with_central(members: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each text with the ``CENTRAL`` most central ones of its buckets."""
+    most = Window.partitionBy("bucket").orderBy(F.desc("met"), "key")
+    central = members.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= CENTRAL)
+    pairs = members.select("bucket", F.col("key").alias("one")).join(central.select("bucket", F.col("key").alias("other")), "bucket")
+    return pairs.where("one != other").select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
 
-    In each round the members of a bucket that are not in its largest class
-    meet some of the other members: about ``FIRST_MET`` of them in the first
-    round, ``MORE_MET`` times as many in each later one, at last all. Most find
-    a link early, so a bucket of n texts costs far fewer than n squared
-    comparisons, and yet no link between two classes is missed.
+
+def _compare_block(rows: pa.Table) -> pa.Table:
+    """The plausible pairs of one block of texts ``apart`` and one of ``others`` in a bucket.
+
+    A pair that shares several buckets counts only in the one of least number,
+    and two texts apart meet once.
+    """
+    rows = rows.combine_chunks()
+    bucket = rows["bucket"][0].as_py()
+    sketches, keys = (text_bytes(rows[c].combine_chunks())[0].reshape(len(rows), -1) for c in ("sketch", "key"))
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    keys, classes = np.ascontiguousarray(keys).view(">u8"), pd.factorize(rows["class"].to_pandas())[0]
+    asks, apart = rows["asks"].to_numpy(), rows["apart"].to_numpy()
+    one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
+    columns = np.ascontiguousarray(sketches[other].T)
+    found = [np.zeros((0, 2), dtype=np.int64)]
+    for at in range(0, len(one), 256):
+        some = one[at: at + 256]
+        equal = np.zeros((len(some), len(other)), dtype=np.uint16)
+        for own, column in zip(sketches[some].T, columns):
+            equal += own[:, None] == column
+        i, j = np.nonzero(equal >= PLAUSIBLE_FINE * len(columns))
+        i, j = some[i], other[j]
+        before = (keys[i, 0] < keys[j, 0]) | (keys[i, 0] == keys[j, 0]) & (keys[i, 1] < keys[j, 1])
+        right = (classes[i] != classes[j]) & (before | ~apart[j])
+        i, j = i[right], j[right]
+        least = np.where(bands[i] == bands[j], bands[i], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
+        found.append(np.stack([i, j], axis=1)[least == bucket])
+    pairs = np.concatenate(found)
+    return pa.table({"a": rows["key"].take(pa.array(pairs[:, 0])), "b": rows["key"].take(pa.array(pairs[:, 1]))})
+
+
+def still_apart(members: DataFrame, classes: DataFrame, texts: DataFrame, weights: Broadcast) -> DataFrame:
+    """Pairs (``a``, ``b``) of different classes that share a bucket, have not met and may be similar.
+
+    Members outside a bucket's largest class are held against all its members.
+    Both are dealt into blocks of about ``TOGETHER`` texts, and a task compares
+    two blocks, so that neither memory nor output grows with the bucket.
     """
+    placed = members.where(F.col("size") > CENTRAL).join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
+    main = placed.groupBy("bucket", "class").count().groupBy("bucket").agg(
+        F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    placed = settle(placed.join(main, "bucket").select("bucket", "key", "size", "class", (F.col("class") != F.col("main")).alias("apart")), "bucket-classes")
+    fine = settle(signed(texts.join(placed.select("key").distinct(), "key", "leftsemi"), weights, FINE_SAMPLES).select("key", "sketch", "bands"), "fine-sketches")
+    blocks = F.ceil(F.col("size") / TOGETHER).cast("int")
+    own, all_blocks = F.pmod(F.xxhash64("key"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    asking = placed.where("apart").select("*", F.lit(True).alias("asks"), own.alias("row"), all_blocks.alias("column"))
+    asked = placed.select("*", F.lit(False).alias("asks"), all_blocks.alias("row"), own.alias("column"))
+    return asking.unionByName(asked).drop("size").join(fine, "key").groupBy("bucket", "row", "column").applyInArrow(_compare_block, "a binary, b binary").distinct()
+
+
+def similar_classes(docs: DataFrame, signatures: DataFrame, weights: Broadcast) -> DataFrame:
+    """(``key``, ``class``) of the texts that resemble another text."""
     members = shared_buckets(signatures)
-    texts = docs.select(text_key().alias("key"), F.col("text").cast("string").alias("text"))
-    texts = settle(texts.join(members.select("key").distinct(), "key", "leftsemi").dropDuplicates(["key"]), "bucket-texts")
-    sketches = settle(signatures.join(members.select("key").distinct(), "key", "leftsemi").groupBy("key").agg(F.first("sketch").alias("sketch")), "sketches")
-    largest = members.agg(F.max("size")).first()[0] or 0
-    classes = members.select("key", F.col("key").alias("class")).where("false")
-    met = FIRST_MET
-    while largest:
-        placed = members.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
-        main = placed.groupBy("bucket", "class").count().groupBy("bucket").agg(
-            F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-        placed = settle(placed.join(main, "bucket"), "bucket-classes")
-        apart = placed.where("class != main").select("bucket", F.col("key").alias("one"), F.col("class").alias("own"))
-        others = placed.where(F.col("place") * F.col("size") < met).select("bucket", F.col("key").alias("other"), "class")
-        pairs = apart.join(others, "bucket").where("own != class").select(
-            F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
-        links = similarities(plausible(pairs, sketches, PLAUSIBLE if met == FIRST_MET else PLAUSIBLE_LATER), texts, weights).where(F.col("similarity") >= SIMILAR).select("a", "b")
-        classes = components(links.unionByName(classes.select(F.col("key").alias("a"), F.col("class").alias("b"))))
-        if met >= largest:
-            break
-        met *= MORE_MET
-    return classes
+    shared = members.select("key").distinct()
+    texts = docs.select("doc_id", text_key().alias("key"), F.col("text").cast("string").alias("text"))
+    texts = settle(texts.join(shared, "key", "leftsemi").dropDuplicates(["key"]), "bucket-texts")
+    sketches = settle(signatures.join(shared, "key", "leftsemi").groupBy("key").agg(F.first("sketch").alias("sketch")), "sketches")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return similarities(pairs, texts, weights).where(F.col("similarity") >= SIMILAR).select("a", "b")
+
+    classes = components(links(plausible(with_central(members), sketches)))
+    more = links(still_apart(members, classes, texts, weights))
+    return components(more.unionByName(classes.select(F.col("key").alias("a"), F.col("class").alias("b"))))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -118,6 +118,31 @@ def test_near_duplicates(docs):
     assert kept.count() == found.select("class_id", "text_key").where("keeper").distinct().count()
 
 
+def test_near_duplicates_in_a_large_bucket(spark):
+    """Copies of one made-up text with few to many words changed, against all pairs."""
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for n in rng.integers(0, 25, 300):
+        words = list(base)
+        for at in rng.choice(200, n, replace=False):
+            words[at] = f"x{rng.integers(10**6)}"
+        texts.append(" ".join(words))
+    weights = near_duplicates.WordWeights(np.zeros(0, dtype=np.uint64), np.zeros(0), 1.0)
+    bags = [{" ".join(w[i:i + 5]) for i in range(196)} for w in (t.split() for t in texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    shared = spark.sparkContext.broadcast(weights)
+    classes = near_duplicates.similar_classes(docs, near_duplicates.signed(docs, shared), shared)
+    keys = docs.select("doc_id", near_duplicates.text_key().alias("key"))
+    found = dict(keys.join(classes, "key", "left").selectExpr("doc_id", "hex(coalesce(class, key))").collect())
+    pairs = [(i, j, len(bags[i] & bags[j]) / len(bags[i] | bags[j])) for i in range(300) for j in range(i)]
+    clear = [found[i] == found[j] for i, j, s in pairs if s >= 0.85]
+    assert len(clear) > 100 and all(clear)
+    partners = {i for p in pairs if p[2] >= 0.8 for i in p[:2]}
+    alone = [i for i in range(300) if i not in partners]
+    assert len(alone) > 20 and all(list(found.values()).count(found[i]) <= texts.count(texts[i]) for i in alone)
+
+
 def test_components_follow_long_paths(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).unionByName(
         spark.createDataFrame([(100, 101), (103, 101), (7, 7)], "a long, b long"))
