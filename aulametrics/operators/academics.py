@@ -89,15 +89,17 @@ def group_subject_failure(records: DataFrame, passing: float = PASSING_GRADE) ->
 def failure_rollup(records: DataFrame, passing: float = PASSING_GRADE) -> DataFrame:
     """Failures per (group, subject) with subtotals per group, per subject and overall.
 
-    One ``cube`` over the two keys: a single partial/final aggregation, so
-    each subtotal is by construction the sum of its cells.
+    The rows are counted per cell once; a ``cube`` over those few cells adds
+    them up, so each subtotal is by construction the sum of its cells.
     """
     require_columns(records, GROUP_SUBJECT_COLUMNS, "failure_rollup")
     level = F.grouping_id("grupo_id", "materia")
     return (
         records.where(F.col("grupo_id").isNotNull() & F.col("materia").isNotNull())
+        .groupBy("grupo_id", "materia")
+        .agg(_fails(passing).alias("_fails"), F.count(F.lit(1)).alias("_rows"))
         .cube("grupo_id", "materia")
-        .agg(level.alias("_level"), _fails(passing).alias("reprobados"), F.count(F.lit(1)).alias("total"))
+        .agg(level.alias("_level"), F.sum("_fails").alias("reprobados"), F.sum("_rows").alias("total"))
         .select(
             F.when(F.col("_level") == 0, "grupo_materia")
             .when(F.col("_level") == 1, "grupo")

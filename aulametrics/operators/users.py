@@ -12,11 +12,6 @@ from aulametrics.sources.records import require_columns
 PROFILE_COLUMNS = ["nombre", "email", "telefono", "direccion"]
 SKILL_COLUMNS = ["habilidades"]
 
-# Accented lower-case letters and their unaccented forms, for comparing role
-# names with accents ignored.
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüñçý"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuuncy"
-
 
 def _week_label(year: Column, week: Column) -> Column:
     return F.concat(year.cast("string"), F.lit("-S"), week.cast("string"))
@@ -68,15 +63,19 @@ def _complete() -> Column:
     return cond
 
 
-def profile_completeness(records: DataFrame, by_role: bool = False) -> DataFrame:
+def profile_completeness(records: DataFrame, by_role: bool = False, with_copies: bool = False) -> DataFrame:
     """Rows whose name, e-mail, phone and address are all present, and the rest.
 
-    With ``by_role`` the percentages are within each non-null user type.
+    With ``by_role`` the percentages are within each non-null user type. With
+    ``with_copies`` the input may hold re-delivered copies; they are removed
+    once each row is reduced to its answer, so no profile text is shuffled.
     """
     require_columns(records, PROFILE_COLUMNS + (["tipo_usuario"] if by_role else []), "profile_completeness")
     keys = (["tipo_usuario"] if by_role else []) + ["completado"]
     rows = records.where(F.col("tipo_usuario").isNotNull()) if by_role else records
-    counts = rows.withColumn("completado", _complete()).groupBy(*keys).agg(F.count(F.lit(1)).alias("cantidad"))
+    rows = rows.select(*(["record_id"] if with_copies else []), *keys[:-1], _complete().alias("completado"))
+    rows = rows.distinct() if with_copies else rows
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("cantidad"))
     whole = Window.partitionBy(*keys[:-1])
     return counts.withColumn("porcentaje", percent(F.col("cantidad"), F.sum("cantidad").over(whole))).orderBy(
         *keys[:-1], F.desc("cantidad"), "completado"
@@ -128,32 +127,15 @@ def skill_pairs(records: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` skill pairs held by most rows.
 
     A row's skill set is its distinct, non-empty, lower-cased items; every
-    unordered pair of it counts the row once. Pairs are built inside the row
-    with higher-order functions and counted with a partial aggregate.
+    unordered pair of it counts the row once. Each skill is paired with those
+    after it one at a time, so a long list never holds all its pairs at once.
     """
     require_columns(records, SKILL_COLUMNS, "skill_pairs")
-    items = F.array_sort(
-        F.array_distinct(
-            F.filter(
-                F.transform(F.split("habilidades", ",", -1), lambda x: F.lower(strip(x))),
-                lambda x: x != F.lit(""),
-            )
-        )
-    )
-    sets = records.where(F.col("habilidades").isNotNull()).select(items.alias("_set")).where(F.size("_set") >= 2)
-    pairs = sets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.size("_set") - 1),
-                    lambda i: F.transform(
-                        F.slice("_set", i + 1, F.size("_set") - i),
-                        lambda y: F.struct(F.element_at("_set", i).alias("skill_a"), y.alias("skill_b")),
-                    ),
-                )
-            )
-        ).alias("_pair")
-    ).select("_pair.skill_a", "_pair.skill_b")
+    items = F.transform(F.split("habilidades", ",", -1), lambda x: F.lower(strip(x)))
+    items = F.array_sort(F.array_distinct(F.filter(items, lambda x: x != F.lit(""))))
+    sets = records.where(F.col("habilidades").isNotNull()).select(items.alias("_set"))
+    firsts = sets.select("_set", F.posexplode("_set").alias("_i", "skill_a"))
+    pairs = firsts.select("skill_a", F.explode(F.slice("_set", F.col("_i") + 2, F.size("_set"))).alias("skill_b"))
     return (
         pairs.groupBy("skill_a", "skill_b")
         .agg(F.count(F.lit(1)).alias("filas"))
@@ -162,19 +144,21 @@ def skill_pairs(records: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def approx_top_skills(records: DataFrame, support: float = 0.01) -> DataFrame:
-    """Skills with at least ``support`` of all mentions, with their counts.
+def approx_top_skills(records: DataFrame, support: float = 0.01, tracked: int = 16384) -> DataFrame:
+    """Skills with about ``support`` of all mentions or more, with their estimated counts.
 
-    Mentions are counted with a partial aggregate: each task keeps one
-    counter per distinct item it sees (spilling if needed) and only those
-    counters are shuffled, so memory follows the vocabulary, not the rows.
-    The counts are exact, which meets any stated error bound.
+    One pass keeps a frequent-items sketch of at most ``tracked`` skills per
+    task, whatever the vocabulary. An estimate is off by at most a few
+    mentions in ``tracked``; the list holds the skills whose estimate reaches
+    0.95 of ``support``, so that none at the threshold is missed.
     """
-    counts = skill_mentions(records).groupBy("habilidad").agg(F.count(F.lit(1)).alias("frecuencia"))
-    total = F.sum("frecuencia").over(Window.partitionBy())
+    most = int(1 / (0.9 * support)) + 1
+    sketch = skill_mentions(records).agg(
+        F.expr(f"approx_top_k(habilidad, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_total")
+    )
     return (
-        counts.withColumn("_total", total)
-        .where(F.col("frecuencia") >= F.lit(support) * F.col("_total"))
+        sketch.select("_total", F.inline("_top").alias("habilidad", "frecuencia"))
+        .where(F.col("frecuencia") >= F.lit(0.95 * support) * F.col("_total"))
         .select("habilidad", "frecuencia")
         .orderBy(F.desc("frecuencia"), "habilidad")
     )
@@ -186,7 +170,7 @@ def role_value_audit(records: DataFrame, roles: list[str] | None = None) -> Data
     require_columns(records, ["tipo_usuario"], "role_value_audit")
     roles = roles or KNOWN_ROLES
     value = F.col("tipo_usuario")
-    folded = F.translate(F.lower(F.col("valor")), ACCENTED, UNACCENTED)
+    folded = F.collate(F.col("valor"), "UNICODE_CI_AI")
     probable = F.lit(None).cast("string")
     for role in reversed(roles):
         probable = F.when(folded == F.lit(role), F.lit(role)).otherwise(probable)

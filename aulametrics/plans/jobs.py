@@ -21,6 +21,11 @@ def _clean(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFram
     return clean_records(read_records(spark, tables_dir), columns)
 
 
+def _with_copies(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Cleaned records with their copies, for operators that remove them more cheaply."""
+    return clean_records(read_records(spark, tables_dir), columns, deduplicate=False)
+
+
 def _uploads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "upload_files"), read_table(spark, tables_dir, "upload_lines")
 
@@ -68,8 +73,7 @@ def student_rank_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def absence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = clean_records(read_records(spark, tables_dir), academics.STREAK_COLUMNS, deduplicate=False)
-    return academics.absence_streaks(records, with_copies=True)
+    return academics.absence_streaks(_with_copies(spark, tables_dir, academics.STREAK_COLUMNS), with_copies=True)
 
 
 def grade_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,11 +123,12 @@ def user_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.profile_completeness(_clean(spark, tables_dir, users.PROFILE_COLUMNS))
+    return users.profile_completeness(_with_copies(spark, tables_dir, users.PROFILE_COLUMNS), with_copies=True)
 
 
 def profile_completeness_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.profile_completeness(_clean(spark, tables_dir, users.PROFILE_COLUMNS + ["tipo_usuario"]), by_role=True)
+    records = _with_copies(spark, tables_dir, users.PROFILE_COLUMNS + ["tipo_usuario"])
+    return users.profile_completeness(records, by_role=True, with_copies=True)
 
 
 def top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +272,7 @@ def column_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.dataset_overview(clean_records(read_records(spark, tables_dir)))
+    return quality.dataset_overview(_with_copies(spark, tables_dir), with_copies=True)
 
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,8 +289,24 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Uploaded files.
-def upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.upload_ingest(*_uploads(spark, tables_dir))
+def upload_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the typed records to ``<out_path>/records`` and the damaged lines,
+    with the reason, to ``<out_path>/quarantine``; return the written records.
+
+    Without ``out_path`` a fresh folder under the checkpoint folder is used.
+    """
+    out = out_path or new_work_dir(spark, "upload_ingest")
+    uploads.write_ingested(uploads.classify_lines(*_uploads(spark, tables_dir)), f"{out}/records", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/records")
+
+
+def upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, lines = _uploads(spark, tables_dir)
+    return report.upload_report(files, uploads.upload_ingest(files, lines))
+
+
+def recovered_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.recovered_dates(*_uploads(spark, tables_dir))
 
 
 def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,7 +330,7 @@ def upload_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = uploads.upload_ingest(*_uploads(spark, tables_dir))
+    typed = upload_ingest(spark, tables_dir)
     return uploads.upload_duplicate_records(typed, _clean(spark, tables_dir, uploads.DUPLICATE_KEYS))
 
 

@@ -18,7 +18,6 @@ files again adds nothing. Nothing in the store is ever overwritten.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,19 +122,16 @@ def load_uploads(spark: SparkSession, store: str, files: DataFrame, lines: DataF
     attempt = new_attempt_id()
     base = ledger.agg(F.max("max_record_id")).first()[0] + 1
     stride = pending_lines.agg(F.coalesce(F.max("line_no"), F.lit(0)) + 1).first()[0]
-    # Both outputs come from one classification of the pending lines, kept
-    # for the two writes (on disk if it does not fit in memory).
-    classified = uploads.classify_lines(pending_files, pending_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = uploads.typed_records(classified).select(
-        F.lit("upload").alias("origin"),
-        (F.lit(base) + (F.col("upload_id") - F.lit(first_upload)) * F.lit(stride) + F.col("line_no")).alias("record_id"),
-        "upload_id",
-        "line_no",
-        *RECORD_COLUMN_NAMES,
-    )
-    rows.write.parquet(f"{store}/data/batch={batch}/attempt={attempt}")
-    uploads.rejected_lines(classified).write.parquet(f"{store}/quarantine/batch={batch}/attempt={attempt}")
-    classified.unpersist()
+
+    def as_stored(rows: DataFrame) -> DataFrame:
+        record_id = F.lit(base) + (F.col("upload_id") - F.lit(first_upload)) * F.lit(stride) + F.col("line_no")
+        return rows.select(
+            F.lit("upload").alias("origin"), record_id.alias("record_id"), "upload_id", "line_no", *RECORD_COLUMN_NAMES
+        )
+
+    part = f"batch={batch}/attempt={attempt}"
+    classified = uploads.classify_lines(pending_files, pending_lines)
+    uploads.write_ingested(classified, f"{store}/data/{part}", f"{store}/quarantine/{part}", as_stored)
     high_water = base + (bounds["last"] - first_upload) * stride + stride - 1
     _commit(pending_files.select("upload_id"), store, batch, attempt, high_water)
     return int(bounds["n"])

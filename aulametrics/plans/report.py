@@ -4,30 +4,62 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aulametrics.functions import exact_mean, pearson, round_half_even
-from aulametrics.operators import academics, family, stats, support, users
+from aulametrics.operators import academics, family, quality, stats, support, users
 from aulametrics.schema import STUDENT
-from aulametrics.sources.records import require_columns
+from aulametrics.sources.uploads import header_names
+
+
+def _summary(present: Column, nota: Column, asistencia: Column) -> list[Column]:
+    """Student rows (NULL where roles are unknown), mean grade (2 decimals), mean
+    attendance (1 decimal) and their correlation (4 decimals, then 2)."""
+    return [
+        F.when(present, F.count_if(F.col("tipo_usuario") == STUDENT)).alias("total_estudiantes"),
+        round_half_even(exact_mean(nota), 2).alias("promedio_general"),
+        round_half_even(exact_mean(asistencia), 1).alias("asistencia_promedio"),
+        round_half_even(round_half_even(pearson(nota, asistencia), 4), 2).alias("correlacion"),
+    ]
 
 
 def executive_summary(records: DataFrame) -> DataFrame:
-    """Student rows, mean grade (2 decimals), mean attendance (1 decimal) and
-    the grade-attendance correlation (4 decimals, then 2), in one pass."""
-    require_columns(records, ["tipo_usuario", "nota", "asistencia"], "executive_summary")
-    return records.agg(
-        F.count_if(F.col("tipo_usuario") == STUDENT).alias("total_estudiantes"),
-        round_half_even(exact_mean("nota"), 2).alias("promedio_general"),
-        round_half_even(exact_mean("asistencia"), 1).alias("asistencia_promedio"),
-        round_half_even(round_half_even(pearson("nota", "asistencia"), 4), 2).alias("correlacion"),
+    """The headline figures of a table in one pass; a figure is NULL where its column is absent."""
+    absent = {"tipo_usuario": "string", "nota": "double", "asistencia": "double"}
+    absent = {c: F.lit(None).cast(t) for c, t in absent.items() if c not in records.columns}
+    return records.withColumns(absent).agg(
+        *_summary(F.lit("tipo_usuario" not in absent), F.col("nota"), F.col("asistencia"))
+    )
+
+
+def upload_report(files: DataFrame, typed: DataFrame) -> DataFrame:
+    """The headline figures of every uploaded file, with its number of typed
+    records; a figure is NULL where the file lacks the column."""
+    figures = typed.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("registros"), *_summary(F.lit(True), F.col("nota"), F.col("asistencia"))
+    )
+    has_roles = F.array_contains(header_names(F.col("header")), "tipo_usuario")
+    return files.select("upload_id", "file_name", has_roles.alias("_roles")).join(figures, "upload_id", "left").select(
+        "upload_id",
+        "file_name",
+        F.coalesce("registros", F.lit(0)).cast("bigint").alias("registros"),
+        F.when(F.col("_roles"), F.coalesce("total_estudiantes", F.lit(0))).cast("bigint").alias("total_estudiantes"),
+        "promedio_general",
+        "asistencia_promedio",
+        "correlacion",
     )
 
 
+def present_correlations(records: DataFrame) -> DataFrame:
+    """The correlation matrix of those of its columns that the table has."""
+    return stats.correlation_matrix(records, [c for c in stats.MATRIX_COLUMNS if c in records.columns])
+
+
 # Report sections in order: name, columns required, operator.
 SECTIONS: list[tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = [
+    ("dataset_overview", [], quality.dataset_overview),
     ("weekly_signups", ["fecha_registro"], users.weekly_signups),
     ("user_type_share", ["tipo_usuario"], users.user_type_share),
     ("profile_completeness", users.PROFILE_COLUMNS, users.profile_completeness),
@@ -44,8 +76,8 @@ SECTIONS: list[tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = [
     ("monthly_requests", ["timestamp"], support.monthly_requests),
     ("group_describe", ["grupo_id", "nota", "asistencia"], stats.group_describe),
     ("grade_attendance_corr", ["nota", "asistencia"], stats.grade_attendance_corr),
-    ("correlation_matrix", stats.MATRIX_COLUMNS, stats.correlation_matrix),
-    ("executive_summary", ["tipo_usuario", "nota", "asistencia"], executive_summary),
+    ("correlation_matrix", ["nota", "asistencia"], present_correlations),
+    ("executive_summary", [], executive_summary),
 ]
 
 
@@ -93,8 +125,12 @@ def stack_section(name: str, section: DataFrame) -> DataFrame:
 
 
 def stacked_report(records: DataFrame) -> DataFrame:
-    """The full report as one table of (seccion, clave, metrica, valor) rows."""
-    sections = [stack_section(name, df) for name, df in full_report(records).items()]
+    """The full report as one table of (numero, seccion, clave, metrica, valor)
+    rows; ``numero`` is the section's place in the report, from 1."""
+    places = {name: i for i, (name, _, _) in enumerate(SECTIONS, 1)}
+    sections = [
+        stack_section(name, df).select(F.lit(places[name]).alias("numero"), "*") for name, df in full_report(records).items()
+    ]
     out = sections[0]
     for more in sections[1:]:
         out = out.unionByName(more)

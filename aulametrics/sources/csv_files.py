@@ -2,8 +2,8 @@
 
 Each file is one upload: its first record is the header, the others are
 records. Records end at a line break outside double quotes, so a quoted
-field may span lines; a quote left open runs to the end of the file, as in
-any CSV reader. The result has the shape of the upload tables, so every
+field may span lines. A quoted field ends at a quote before a comma or a line
+break; a quote that opens no such field is damage and costs its own line only. The result has the shape of the upload tables, so every
 upload analysis (ingest, quarantine, schema inference, preview) applies.
 
 A CSV file with quoted line breaks cannot be split between tasks, so each
@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A record after a leading line break: runs of characters other than quote
-# and line break, closed quoted sections, or a quoted section left open to
-# the end of the text.
-RECORD_PATTERN = r'\n((?:[^"\n]++|"[^"]*+"|"[^"]*+\z)*+)'
+# A field is a quoted section that ends where a field can end, else the text
+# up to the next comma or line break. A record is the fields after a line break.
+FIELD = r'(?:"(?:[^"]++|"")*+"(?=[,\n]|\r\n|\r?\z)|[^,\n]*+)'
+RECORD_PATTERN = rf"\n({FIELD}(?:,{FIELD})*+)"
 
 
 def split_records(text):

@@ -11,6 +11,9 @@ array functions, so it runs in the JVM with whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from aulametrics.schema import (
     NA_TOKENS,
     RECORD_COLUMN_NAMES,
 )
+from aulametrics.sources.records import parse_timestamp
 
 BOM = "\ufeff"
 
@@ -156,6 +160,35 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def write_ingested(
+    classified: DataFrame,
+    records_path: str,
+    quarantine_path: str,
+    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Write the typed records, as ``shape`` arranges them, and the damaged
+    lines of ``classify_lines``' output; both come from one reading of the lines."""
+    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shape(typed_records(kept)).write.parquet(records_path)
+        rejected_lines(kept).write.parquet(quarantine_path)
+    finally:
+        kept.unpersist()
+
+
+OTHER_DATE_FORMATS = ["dd/MM/yyyy", "dd/MM/yyyy HH:mm"]
+
+
+def recovered_dates(files: DataFrame, lines: DataFrame, formats: Sequence[str] = tuple(OTHER_DATE_FORMATS)) -> DataFrame:
+    """Dates of well-formed lines that the fixed schema leaves NULL but that
+    are valid in one of ``formats``, with the column and the text as uploaded."""
+    ok = _with_values(classify_lines(files, lines).where(F.col("reason").isNull()))
+    cells = [F.struct(F.lit(c).alias("columna"), _field(c).alias("texto")) for c in DATE_COLUMNS]
+    dates = ok.select("upload_id", "line_no", F.inline(F.array(*cells)))
+    unread = dates.where(F.col("texto").isNotNull() & typed_value(DATE_COLUMNS[0], F.col("texto")).isNull())
+    return unread.withColumn("fecha", parse_timestamp(F.col("texto"), formats)).where(F.col("fecha").isNotNull())
+
+
 def upload_ingest(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Typed school records, one per well-formed upload line; columns a file
     lacks are NULL and unknown columns are ignored. Repeated lines stay."""
@@ -265,10 +298,11 @@ def repeated_upload_lines(lines: DataFrame) -> DataFrame:
     with the first line number holding that text.
 
     The first occurrence is found with a partial aggregate per (file, text)
-    and joined back; a text repeated very often is a skewed join key, which
+    and joined back, for texts that occur more than once; a text repeated very often is a skewed join key, which
     adaptive execution splits, where a window would hold it in one task.
     """
-    firsts = lines.groupBy("upload_id", "line").agg(F.min("line_no").alias("primera_linea"))
+    firsts = lines.groupBy("upload_id", "line").agg(F.min("line_no").alias("primera_linea"), F.count("*").alias("_n"))
+    firsts = firsts.where(F.col("_n") > 1).drop("_n")
     return (
         lines.join(firsts, ["upload_id", "line"])
         .where(F.col("line_no") > F.col("primera_linea"))
@@ -286,7 +320,7 @@ def upload_duplicate_records(typed: DataFrame, store: DataFrame, keys: list[str]
     ``typed`` is ``upload_ingest``'s output and ``store`` the cleaned store.
     Two records match when they agree on every column of ``keys`` (person,
     role, event time and subject by default), all non-null. The store side
-    is reduced to one row per key (smallest record id and number of matches)
+    is reduced to the uploaded keys and to one row per key (smallest record id and number of matches)
     before the join, so the join's keys are unique on that side; the event
     time in the key spreads a very active student over many join partitions.
     """
@@ -294,7 +328,8 @@ def upload_duplicate_records(typed: DataFrame, store: DataFrame, keys: list[str]
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    store_keys = store.where(present).groupBy(*keys).agg(
+    uploaded = typed.where(present).select(*keys).distinct()
+    store_keys = store.where(present).join(uploaded, keys, "left_semi").groupBy(*keys).agg(
         F.min("record_id").alias("record_id"), F.count(F.lit(1)).alias("coincidencias")
     )
     return (

@@ -5,15 +5,14 @@ upload's file row (name, time, account, header). Every micro-batch is
 parsed with the batch ingest rules; typed rows go to
 ``<out>/records/batch_id=<n>/attempt=<a>`` and damaged lines to
 ``<out>/quarantine/batch_id=<n>/attempt=<a>``, a fresh attempt folder per
-write. The file source logs which files each batch covers before running
-it, so a batch replayed after a stop covers the same files; readers keep
-only the latest complete attempt of each batch, so no file is lost or
-counted twice, and nothing is overwritten.
+write. A marker under ``<out>/complete`` follows once both are written. The
+file source logs which files each batch covers before running it, so a batch
+replayed after a stop covers the same files; readers keep one marked attempt
+of each batch, so no file is lost or counted twice, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,30 +49,27 @@ def start_upload_ingest(stream: DataFrame, out: str, checkpoint: str, available_
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(*FILE_COLUMNS).dropDuplicates(["upload_id"])
         lines = batch.select("upload_id", "line_no", "line")
-        attempt = new_attempt_id()
-        classified = uploads.classify_lines(files, lines).persist(StorageLevel.MEMORY_AND_DISK)
-        typed = uploads.typed_records(classified)
-        typed.write.parquet(f"{out}/records/batch_id={batch_id}/attempt={attempt}")
-        uploads.rejected_lines(classified).write.parquet(f"{out}/quarantine/batch_id={batch_id}/attempt={attempt}")
-        classified.unpersist()
+        part = f"batch_id={batch_id}/attempt={new_attempt_id()}"
+        uploads.write_ingested(uploads.classify_lines(files, lines), f"{out}/records/{part}", f"{out}/quarantine/{part}")
+        batch.sparkSession.range(0, 1, 1, 1).write.parquet(f"{out}/complete/{part}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _latest_attempts(spark: SparkSession, folder: str) -> DataFrame:
-    rows = spark.read.parquet(folder)
-    # One row per micro-batch: the attempt written last.
-    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+def _complete_attempts(spark: SparkSession, out: str, table: str) -> DataFrame:
+    rows = spark.read.parquet(f"{out}/{table}")
+    # One row per micro-batch: a marked attempt.
+    complete = spark.read.parquet(f"{out}/complete").groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(complete, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def ingested_records(spark: SparkSession, out: str) -> DataFrame:
     """The typed rows of every micro-batch, each batch counted once."""
-    return _latest_attempts(spark, f"{out}/records")
+    return _complete_attempts(spark, out, "records")
 
 
 def ingested_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The damaged lines of every micro-batch, each batch counted once."""
-    return _latest_attempts(spark, f"{out}/quarantine")
+    return _complete_attempts(spark, out, "quarantine")
