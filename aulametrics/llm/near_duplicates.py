@@ -1,12 +1,14 @@
 """Near-duplicate texts by weighted MinHash over TF-IDF shingles.
 
 A text is a bag of five-word shingles. A shingle weighs the times it occurs
-times the mean inverse document frequency of its words: words tell common
-phrasing from rare without making the members of a large group of copies look
-rare to each other. Improved consistent weighted sampling draws samples from the
-bag such that two texts draw the same one with a probability equal to their
-weighted Jaccard similarity. Samples are banded; texts that share a band are
-candidates, and candidates are verified by their exact weighted Jaccard.
+times the mean inverse document frequency of its words, damped to a range from 1
+to 1 + ``RARE``: the copies of a large group make their own words common, and
+must not look different by the little that each has of its own. Improved
+consistent weighted sampling draws samples from the bag such that two texts draw
+the same one with a probability equal to their weighted Jaccard similarity.
+Samples are banded; texts that share a band are candidates. Candidates are
+similar if their exact Jaccard similarity, weighted or plain, is ``SIMILAR`` or
+more, so no weight parts texts that share enough shingles.
 
 A band's bucket can hold a third of all texts, so its members do not all meet.
 Copies of one text differ from each other by the edits of both, but from a copy
@@ -37,6 +39,7 @@ from aulametrics.llm.words import in_pieces, mix, ragged, shingle_hashes, text_b
 SIMILAR = 0.8
 BANDS, ROWS = 20, 5
 COMMON = 0.01  # words in a smaller share of documents all count as this rare
+RARE = 0.2  # what the rarest words weigh more than one that is in every document
 BLOCK = 1 << 15
 CENTRAL = 6  # members of a bucket that all others meet
 TOGETHER = 8192  # texts in a block of a bucket
@@ -46,7 +49,7 @@ PLAUSIBLE, PLAUSIBLE_FINE = 0.6, 0.75  # 5 and 2.5 standard deviations below the
 
 @dataclass
 class WordWeights:
-    """Inverse document frequency of the common words, by sorted hash, and of all others."""
+    """Damped inverse document frequency of the common words, by sorted hash, and of all others."""
 
     words: np.ndarray
     idf: np.ndarray
@@ -86,7 +89,7 @@ def word_weights(docs: DataFrame) -> WordWeights:
     words = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     share = np.maximum(common["n"].to_numpy()[order] / max(total, 1), COMMON)
-    return WordWeights(words[order], np.log(1 / share) + 0.1, math.log(1 / COMMON) + 0.1)
+    return WordWeights(words[order], 1 + RARE * np.log(share) / math.log(COMMON), 1 + RARE)
 
 
 def weighted_shingles(texts: pa.Array, weights: WordWeights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,7 +210,7 @@ def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def similarities(pairs: DataFrame, texts: DataFrame, weights: Broadcast) -> DataFrame:
-    """The weighted Jaccard similarity of each pair (``a``, ``b``) of text keys."""
+    """The Jaccard similarity of each pair (``a``, ``b``) of text keys, weighted or plain, whichever is higher."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,7 +220,7 @@ def similarities(pairs: DataFrame, texts: DataFrame, weights: Broadcast) -> Data
                 (s, v), (t, w) = ((x[n[i]: n[i + 1]], y[n[i]: n[i + 1]]) for x, y, n in sides)
                 _, at, to = np.intersect1d(s, t, assume_unique=True, return_indices=True)
                 shared = np.minimum(v[at], w[to]).sum()
-                found.append(shared / (v.sum() + w.sum() - shared))
+                found.append(max(shared / (v.sum() + w.sum() - shared), len(at) / (len(s) + len(t) - len(at))))
             yield pa.RecordBatch.from_pydict({"a": batch.column("a"), "b": batch.column("b"), "similarity": pa.array(found, pa.float64())})
 
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")

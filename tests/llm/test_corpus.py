@@ -143,6 +143,16 @@ def test_near_duplicates_in_a_large_bucket(spark):
     assert len(alone) > 20 and all(list(found.values()).count(found[i]) <= texts.count(texts[i]) for i in alone)
 
 
+def test_near_copies_of_a_third_of_all_texts_are_one_class(spark):
+    """Each made-up copy has a few words of its own after the text that all share."""
+    base = prose(60, 300)
+    texts = [f"{base} {' '.join(f'own{k}x{i}' for i in range(30))}" for k in range(60)]
+    texts += [" ".join(f"w{k}x{i}" for i in range(200)) for k in range(120)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    classes = dict(near_duplicates.near_duplicate_classes(rows).select("doc_id", "class_id").collect())
+    assert [classes[k] for k in range(180)] == [0] * 60 + list(range(60, 180))
+
+
 def test_components_follow_long_paths(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).unionByName(
         spark.createDataFrame([(100, 101), (103, 101), (7, 7)], "a long, b long"))
