@@ -37,6 +37,7 @@ from aulametrics.llm.tables import settle
 from aulametrics.llm.words import in_pieces, mix, ragged, shingle_hashes, text_bytes, word_hashes
 
 SIMILAR = 0.8
+ROUNDING = 1e-9  # what sums of weights may miss
 BANDS, ROWS = 20, 5
 COMMON = 0.01  # words in a smaller share of documents all count as this rare
 RARE = 0.2  # what the rarest words weigh more than one that is in every document
@@ -89,7 +90,9 @@ def word_weights(docs: DataFrame) -> WordWeights:
     words = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     share = np.maximum(common["n"].to_numpy()[order] / max(total, 1), COMMON)
-    return WordWeights(words[order], 1 + RARE * np.log(share) / math.log(COMMON), 1 + RARE)
+    idf = 1 + RARE * np.append(np.log(share) / math.log(COMMON), 1)
+    idf = np.round(idf * 2**20) / 2**20  # so running sums are exact, and a shingle weighs the same in every text
+    return WordWeights(words[order], idf[:-1], float(idf[-1]))
 
 
 def weighted_shingles(texts: pa.Array, weights: WordWeights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -307,7 +310,7 @@ def similar_classes(docs: DataFrame, signatures: DataFrame, weights: Broadcast)
     sketches = settle(signatures.join(shared, "key", "leftsemi").groupBy("key").agg(F.first("sketch").alias("sketch")), "sketches")
 
     def links(pairs: DataFrame) -> DataFrame:
-        return similarities(pairs, texts, weights).where(F.col("similarity") >= SIMILAR).select("a", "b")
+        return similarities(pairs, texts, weights).where(F.col("similarity") >= SIMILAR - ROUNDING).select("a", "b")
 
     classes = components(links(plausible(with_central(members), sketches)))
     more = links(still_apart(members, classes, texts, weights))

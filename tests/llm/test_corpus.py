@@ -153,6 +153,17 @@ def test_near_copies_of_a_third_of_all_texts_are_one_class(spark):
     assert [classes[k] for k in range(180)] == [0] * 60 + list(range(60, 180))
 
 
+def test_texts_at_exactly_the_threshold_are_similar(spark):
+    """Two texts share a shingle that occurs 8 k times, and k of each are its own; all words are equally rare."""
+    texts = []
+    for n in range(110):
+        k = n % 5 + 1
+        texts += [" ".join([f"w{n}"] * (8 * k + 4) + [f"{side}{n}x{i}" for i in range(k)]) for side in "ab"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    classes = dict(near_duplicates.near_duplicate_classes(rows).select("doc_id", "class_id").collect())
+    assert classes == {k: k - k % 2 for k in range(220)}
+
+
 def test_components_follow_long_paths(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).unionByName(
         spark.createDataFrame([(100, 101), (103, 101), (7, 7)], "a long, b long"))
