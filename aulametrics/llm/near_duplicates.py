@@ -45,7 +45,7 @@ BLOCK = 1 << 15
 CENTRAL = 6  # members of a bucket that all others meet
 TOGETHER = 8192  # texts in a block of a bucket
 SAMPLES, FINE_SAMPLES = BANDS * ROWS, 4 * BANDS * ROWS
-PLAUSIBLE, PLAUSIBLE_FINE = 0.6, 0.75  # 5 and 2.5 standard deviations below the threshold
+PLAUSIBLE, PLAUSIBLE_FINE = 0.6, 0.7  # 5 standard deviations below the threshold
 
 
 @dataclass

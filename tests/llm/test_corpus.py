@@ -136,7 +136,7 @@ def test_near_duplicates_in_a_large_bucket(spark):
     keys = docs.select("doc_id", near_duplicates.text_key().alias("key"))
     found = dict(keys.join(classes, "key", "left").selectExpr("doc_id", "hex(coalesce(class, key))").collect())
     pairs = [(i, j, len(bags[i] & bags[j]) / len(bags[i] | bags[j])) for i in range(300) for j in range(i)]
-    clear = [found[i] == found[j] for i, j, s in pairs if s >= 0.85]
+    clear = [found[i] == found[j] for i, j, s in pairs if s >= 0.8]
     assert len(clear) > 100 and all(clear)
     partners = {i for p in pairs if p[2] >= 0.8 for i in p[:2]}
     alone = [i for i in range(300) if i not in partners]
@@ -182,6 +182,13 @@ def test_weighted_sampling_estimates_similarity():
     assert abs((drawn[0] == drawn[1]).mean() - expected) < 0.04
 
 
+def test_fine_samples_pass_every_pair_at_the_threshold():
+    shingles = np.random.default_rng(6).integers(1, 2**63, (2000, 60), dtype=np.uint64)
+    sampler = near_duplicates.Sampler(near_duplicates.FINE_SAMPLES)
+    one, other = (sampler(x.ravel(), np.ones(x.size), np.arange(0, x.size, 54)) for x in (shingles[:, :54], shingles[:, 6:]))
+    assert ((one == other).mean(axis=0) >= near_duplicates.PLAUSIBLE_FINE).all()
+
+
 def test_benchmark_items_are_found(spark, docs):
     item, long = prose(50, 40), prose(51, 5000)
     near = item.split()
