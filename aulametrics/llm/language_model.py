@@ -6,10 +6,12 @@ one customer of the shared parent restaurant, which knows words without their
 context and draws new ones uniformly. Seatings are sampled by Gibbs sweeps,
 and a word's probability is its predictive probability averaged over samples.
 
-Words that make up at least ``COMMON`` of all tokens have a context restaurant
-of their own; all rarer words share one. So contexts are few at any size of the
-corpus, while the vocabulary grows with it and is never held in one place: the
-tokens of rare words are dealt out by word, and each part seats its own words.
+The vocabulary, and with it the restaurants, grow with the corpus and are never
+held in one place. Tokens are dealt into parts by their word, or by the word
+before where only that one is rare, and each part seats its own pairs. A part
+reports how many tables its pairs take in each restaurant to the part at home
+there, which adds them up and answers. Pairs of two common words, which make up
+at least ``COMMON`` of all tokens each, would crowd one part and are counted apart.
 """
 
 from __future__ import annotations
@@ -27,17 +29,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulametrics.llm.tables import settle
-from aulametrics.llm.words import mix, word_hashes
+from aulametrics.llm.words import in_pieces, mix, word_hashes
 
 COMMON = 1 / 500
-END = mix(np.array([0xE0D], dtype=np.uint64))[0]  # closes every text, and is the context of its first word
-PART_TOKENS = 2_000_000
-HELD_OUT = 1 << 15  # marks the context of a token that is not learned from
+KEPT = ~np.uint64(0xFFFF)  # 48 bits tell the words of any corpus apart
+END = mix(np.array([0xE0D], dtype=np.uint64))[0] & KEPT  # closes every text, and is the context of its first word
+PART_TOKENS = 1_000_000
+HELD_OUT = np.uint32(1 << 31)  # marks the text of a token that is not learned from
 DISCOUNT, STRENGTH = 0.75, 5.0  # of the context restaurants
 TOP_DISCOUNT, TOP_STRENGTH = 0.6, 10.0  # of the parent restaurant
 BURN_IN, SAMPLES = 3, 3
 
 TOKEN_COLUMNS = "block long, part int, ids array<long>, data binary"
+REPORT_COLUMNS = "home int, part int, data binary"
 SCORE_COLUMNS = "doc_id long, held_out boolean, n_tokens long, n_known long, base_log double, score double"
 
 
@@ -60,10 +64,22 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
     ends = bounds[1:] + np.arange(len(texts))
     every = np.full(len(text), END, dtype=np.uint64)
-    every[np.delete(np.arange(len(text)), ends)] = words
+    every[np.delete(np.arange(len(text)), ends)] = words & KEPT
     return every, text
 
 
+def short(words: np.ndarray) -> np.ndarray:
+    """The six bytes of each hash that are kept."""
+    return words.view(np.uint8).reshape(-1, 8)[:, 2:]
+
+
+def whole(data: np.ndarray) -> np.ndarray:
+    """Hashes from their six bytes."""
+    words = np.zeros((len(data) // 6, 8), dtype=np.uint8)
+    words[:, 2:] = data.reshape(-1, 6)
+    return words.view(np.uint64).ravel()
+
+
 @dataclass
 class Vocabulary:
     """The common words by sorted hash; a word's number is its place, and others have the number ``len(words)``."""
@@ -78,12 +94,12 @@ class Vocabulary:
 def common_words(docs: DataFrame) -> tuple[Vocabulary, int]:
     """The common words, ``END`` among them, and the number of tokens, over the documents to learn from.
 
-    A batch reports words that make up half of ``COMMON`` of it, so every
+    A piece of a batch reports words that make up half of ``COMMON`` of it, so every
     common word is found, and at most 2 / ``COMMON`` words are kept.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             learned = pa.array(~batch.column("held_out").to_numpy(zero_copy_only=False))
             codes, words = pd.factorize(tokens(batch.column("text").filter(learned))[0])
             n = np.bincount(codes, minlength=len(words))
@@ -96,29 +112,38 @@ def common_words(docs: DataFrame) -> tuple[Vocabulary, int]:
     return Vocabulary(np.union1d(words, [END])), total
 
 
+def home(words: np.ndarray, parts: int) -> np.ndarray:
+    """The part in which a rare word and its restaurant are at home."""
+    return (words >> np.uint64(20)) % np.uint64(parts)
+
+
 def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
-    """Blocks of documents as tokens: what precedes a common word stays with its
-    block (``part`` -1), rare words go to the part that their hash names."""
+    """Blocks of documents as tokens. Common words stay with their block (``part``
+    -1), with the number of the word before; tokens with a rare word in either
+    place go to the home of the word, or of the one before if only that is rare."""
     size = len(vocabulary.words)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(batches):
+        for k, batch in enumerate(in_pieces(batches, 16 << 20)):
             block = TaskContext.get().partitionId() << 32 | k
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
             words, text = tokens(batch.column("text"))
             number = vocabulary.number(words)
-            context = np.concatenate([[0], number[:-1]])
-            context[np.concatenate([[True], text[1:] != text[:-1]])] = vocabulary.number(np.array([END]))[0]
+            first = np.concatenate([[True], text[1:] != text[:-1]])[:len(text)]
+            before = np.where(first, END, np.roll(words, 1))
+            context = np.where(first, vocabulary.number(np.array([END]))[0], np.roll(number, 1))
             common = number < size
             rows = [(-1, batch.column("doc_id").to_pylist(), pack(
                 held.astype(np.uint8), text[common].astype(np.uint32), (context * size + number)[common].astype(np.uint32)))]
-            words, text, context = words[~common], text[~common], context[~common] + HELD_OUT * held[text[~common]]
-            part = (words >> np.uint64(20)) % np.uint64(parts)
+            dealt = ~common | (context == size)
+            part = home(np.where(common, before, words)[dealt], parts)
+            words, before, text = words[dealt], before[dealt], text[dealt]
+            text = text.astype(np.uint32) | HELD_OUT * held[text].astype(np.uint32)
             order = np.lexsort((words, part))
             cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
             for p in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[p]: cuts[p + 1]]
-                rows.append((int(p), None, pack(words[own], text[own].astype(np.uint32), context[own].astype(np.uint16))))
+                rows.append((int(p), None, pack(short(words[own]), text[own], short(before[own]))))
             part_column, ids, data = zip(*rows)
             yield pa.RecordBatch.from_pydict({
                 "block": np.full(len(rows), block), "part": pa.array(part_column, pa.int32()),
@@ -148,70 +173,156 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, chance: np
 
 @dataclass
 class Totals:
-    """Sums over all words: ``followers`` and ``tables`` of each context, tables of
-    all contexts (the parent's customers) and of the parent, and distinct words."""
+    """What all parts share: ``followers`` and ``tables`` of the common words'
+    restaurants, ``arrivals`` of the common words at the parent restaurant, all its
+    customers and tables, and the number of distinct words."""
 
     followers: np.ndarray
     tables: np.ndarray
+    arrivals: np.ndarray
+    parent_customers: float
     parent_tables: float
     words: float
 
+    def unseen(self) -> float:
+        """The parent probability of a word that was never learned."""
+        return (TOP_STRENGTH + TOP_DISCOUNT * self.parent_tables) / (TOP_STRENGTH + self.parent_customers) / (self.words + 1)
+
 
-def sweeps(context: np.ndarray, word: np.ndarray, customers: np.ndarray, n_words: int, totals: Totals,
-           seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Gibbs sweeps over (context, word) counts; yields the tables of each pair,
-    the parent's tables of each word and each word's parent probability."""
+@dataclass
+class Pairs:
+    """Distinct (context, word) pairs with their number of customers.
+
+    A word arrives at the parent once a table here, times ``scale``, and
+    ``outside`` times from pairs that are elsewhere.
+    """
+
+    context: np.ndarray
+    word: np.ndarray
+    customers: np.ndarray
+    outside: np.ndarray
+    scale: np.ndarray
+
+    def arrivals(self, tables: np.ndarray) -> np.ndarray:
+        own = np.bincount(self.word, tables, minlength=len(self.scale))
+        return np.maximum(self.outside + self.scale * own, 1).astype(np.int64)
+
+
+def sweeps(pairs: Pairs, opened: np.ndarray, totals: Totals, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Gibbs sweeps over pairs, given the tables ``opened`` in each context; yields the
+    tables of each pair, the parent's tables of each word and each word's parent probability."""
     chance = np.random.default_rng(seed)
-    arrivals = np.maximum(np.bincount(word, minlength=n_words), 1)
+    arrivals = pairs.arrivals(np.ones(len(pairs.word)))
     for _ in range(BURN_IN + SAMPLES):
-        top = max(totals.tables.sum(), 1.0)
-        spread = (TOP_STRENGTH + TOP_DISCOUNT * totals.parent_tables) / (TOP_STRENGTH + top) / (totals.words + 1)
-        parent = seat(arrivals, np.full(n_words, spread * (TOP_STRENGTH + top)), TOP_DISCOUNT, chance)
-        probability = (arrivals - TOP_DISCOUNT * parent) / (TOP_STRENGTH + top) + spread
-        tables = seat(customers, (STRENGTH + DISCOUNT * totals.tables[context]) * probability[word], DISCOUNT, chance)
+        top, spread = TOP_STRENGTH + totals.parent_customers, totals.unseen()
+        parent = seat(arrivals, np.full(len(arrivals), spread * top), TOP_DISCOUNT, chance)
+        probability = (arrivals - TOP_DISCOUNT * parent) / top + spread
+        tables = seat(pairs.customers, (STRENGTH + DISCOUNT * opened[pairs.context]) * probability[pairs.word], DISCOUNT, chance)
         yield tables, parent, probability
-        arrivals = np.maximum(np.bincount(word, tables, minlength=n_words).astype(np.int64), 1)
+        arrivals = pairs.arrivals(tables)
 
 
-def predict(context, pair, word, pairs_context, customers, n_words, pairs_word, totals, seed) -> np.ndarray:
+def predict(context: np.ndarray, pair: np.ndarray, word: np.ndarray, pairs: Pairs, followers: np.ndarray, opened: np.ndarray,
+            totals: Totals, seed: int) -> np.ndarray:
     """Log10 probability of tokens, averaged over samples.
 
-    ``pair`` is a token's (context, word) count or -1, ``word`` its word or -1.
+    ``pair`` is the number of a token's pair or -1, ``word`` its word or -1.
     """
     total = np.zeros(len(context))
-    followers, opened = totals.followers[context], totals.tables[context]
-    top = max(totals.tables.sum(), 1.0)
-    unseen = (TOP_STRENGTH + TOP_DISCOUNT * totals.parent_tables) / (TOP_STRENGTH + top) / (totals.words + 1)
-    for k, (tables, _, probability) in enumerate(sweeps(pairs_context, pairs_word, customers, n_words, totals, seed)):
+    for k, (tables, _, probability) in enumerate(sweeps(pairs, opened, totals, seed)):
         if k >= BURN_IN:
-            own = np.append(customers - DISCOUNT * tables, 0.0)[pair]
-            above = np.append(probability, unseen)[word]
-            total += (own + (STRENGTH + DISCOUNT * opened) * above) / (STRENGTH + followers)
+            own = np.append(pairs.customers - DISCOUNT * tables, 0.0)[pair]
+            above = np.append(probability, totals.unseen())[word]
+            total += (own + (STRENGTH + DISCOUNT * opened[context]) * above) / (STRENGTH + followers[context])
     return np.log10(total / SAMPLES)
 
 
-def count_pairs(words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct learned words, and the word, context and count of each distinct pair, in a fixed order."""
-    distinct_words, word = np.unique(words, return_inverse=True)
-    pairs, customers = np.unique(word.astype(np.int64) << 16 | contexts, return_counts=True)
-    return distinct_words, pairs >> 16, pairs & 0xFFFF, customers
+class Part:
+    """The tokens of one part, with numbers for their words, contexts and pairs."""
+
+    def __init__(self, data: list[bytes], vocabulary: Vocabulary):
+        columns = [unpack(x, "u1", "u4", "u1") for x in data]
+        self.cuts = np.cumsum([0, *[len(c[1]) for c in columns]])
+        words, text, before = (np.concatenate([c[k] for c in columns]) for k in range(3))
+        words, before = whole(words), whole(before)
+        self.text, self.learned = text & ~HELD_OUT, text < HELD_OUT
+        self.contexts, self.context = np.unique(before, return_inverse=True)
+        self.words, self.word = np.unique(words, return_inverse=True)
+        self.context_number, self.word_number = vocabulary.number(self.contexts), vocabulary.number(self.words)
+        self.rare_context, self.rare_word = (x == len(vocabulary.words) for x in (self.context_number, self.word_number))
+        codes, self.pair = np.unique(self.word * len(self.contexts) + self.context, return_inverse=True)
+        self.customers = np.bincount(self.pair[self.learned], minlength=len(codes))
+        self.seen = np.bincount(self.word[self.learned], minlength=len(self.words))
+        self.pair_word, self.pair_context = np.divmod(codes, len(self.contexts))
+
+    def pairs(self, outside: np.ndarray, scale: np.ndarray) -> tuple[Pairs, np.ndarray]:
+        """The learned pairs, and each token's place among them or -1."""
+        some = self.customers > 0
+        place = np.where(some, np.cumsum(some) - 1, -1)
+        return Pairs(self.pair_context[some], self.pair_word[some], self.customers[some], outside, scale), place[self.pair]
+
+
+def seat_parts(dealt: DataFrame, vocabulary: Vocabulary, start: Totals, parts: int) -> DataFrame:
+    """Seat the pairs of every part and report the tables they take.
+
+    A row for each part and ``home`` has the followers and tables of the
+    restaurants at home there. ``home`` -1 has sums: distinct rare words, their
+    parent tables, all tables, then tables by common context and by common word.
+    Words and contexts are dealt evenly, so until all parts have reported, a part
+    takes what it sees of a restaurant or a common word times the number of parts.
+    """
+    size = len(vocabulary.words)
+
+    def run(table: pa.Table) -> pa.Table:
+        number = table["part"][0].as_py()
+        part = Part(table["data"].to_pylist(), vocabulary)
+        pairs, _ = part.pairs(np.zeros(len(part.words)), np.where(part.rare_word, 1, parts))
+        n = len(part.contexts)
+        opened = np.bincount(pairs.context, np.where(part.rare_word[pairs.word], parts, 1), minlength=n)
+        opened = np.where(part.rare_context, opened, np.append(start.tables, 0)[part.context_number])
+        for tables, parent, _ in sweeps(pairs, opened, start, number):
+            pass
+        known = part.rare_word & (part.seen > 0)
+        by_context, by_word = np.bincount(pairs.context, tables, minlength=n), np.bincount(pairs.word, tables, minlength=len(part.words))
+        sums = [[known.sum(), parent[known].sum(), tables.sum()], *(
+            np.bincount(numbers, x, minlength=size + 1)[:size] for numbers, x in ((part.context_number, by_context), (part.word_number, by_word)))]
+        homes, followers = home(part.contexts, parts), np.bincount(part.context[part.learned], minlength=n)
+        rows = [(-1, pack(np.concatenate(sums).astype(float)))]
+        order = np.flatnonzero(part.rare_context)
+        order = order[np.argsort(homes[order], kind="stable")]
+        cuts = np.searchsorted(homes[order], np.arange(parts + 1, dtype=np.uint64))
+        for h in np.flatnonzero(np.diff(cuts)):
+            own = order[cuts[h]: cuts[h + 1]]
+            rows.append((int(h), pack(short(part.contexts[own]), followers[own].astype(np.uint32), by_context[own].astype(np.uint32))))
+        return pa.table({"home": pa.array([x[0] for x in rows], pa.int32()), "part": pa.array([number] * len(rows), pa.int32()), "data": pa.array([x[1] for x in rows], pa.binary())})
+
+    return settle(dealt.where("part >= 0").groupBy("part").applyInArrow(run, REPORT_COLUMNS), "table-reports")
+
+
+def reported_sums(reports: DataFrame, size: int) -> np.ndarray:
+    """The sums of all parts, see ``seat_parts``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = sum(unpack(x, "f8")[0] for x in batch.column("data").to_pylist())
+            yield pa.RecordBatch.from_pydict({"k": np.arange(3 + 2 * size), "n": total + np.zeros(3 + 2 * size)})
+
+    found = dict(reports.where("home = -1").select("data").mapInArrow(add, "k long, n double").groupBy("k").agg(F.sum("n")).collect())
+    return np.array([found.get(k, 0.0) for k in range(3 + 2 * size)])
 
 
-def rare_totals(dealt: DataFrame, start: Totals, parts: int) -> DataFrame:
-    """(``context``, ``tables``) summed over all rare words; context -1 has the parent's tables, -2 the distinct words."""
+def answers(reports: DataFrame) -> DataFrame:
+    """To each part, the followers and tables that its restaurants have in all parts; ``block`` is -1 less the home."""
 
     def run(table: pa.Table) -> pa.Table:
-        columns = [unpack(x, "u8", "u4", "u2") for x in table["data"].to_pylist()]
-        words, contexts = (np.concatenate([c[k] for c in columns]) for k in (0, 2))
-        learned = contexts < HELD_OUT
-        distinct_words, word, context, customers = count_pairs(words[learned], contexts[learned])
-        tables, parent = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        for tables, parent, _ in sweeps(context, word, customers, len(distinct_words), start, int(table["part"][0].as_py())):
-            pass
-        sums = np.bincount(context, tables, minlength=len(start.tables))
-        return pa.table({"context": np.arange(-2, len(sums)), "tables": np.concatenate([[len(distinct_words), parent.sum()], sums]).astype(float)})
+        columns = [unpack(x, "u1", "u4", "u4") for x in table["data"].to_pylist()]
+        cuts = np.cumsum([0, *[len(c[1]) for c in columns]])
+        codes = pd.factorize(whole(np.concatenate([c[0] for c in columns])))[0]
+        followers, tables = (np.bincount(codes, np.concatenate([c[k] for c in columns])).astype(np.int64)[codes] for k in (1, 2))
+        data = [pack(followers[a:b], tables[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.table({"block": -1 - table["home"].to_numpy().astype(np.int64), "part": table["part"], "ids": pa.nulls(len(data), pa.list_(pa.int64())), "data": pa.array(data, pa.binary())})
 
-    return dealt.where("part >= 0").groupBy("part").applyInArrow(run, "context long, tables double").groupBy("context").agg(F.sum("tables").alias("tables"))
+    return reports.where("home >= 0").groupBy("home").applyInArrow(run, TOKEN_COLUMNS)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -229,25 +340,31 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     size, parts = len(vocabulary.words), max(1, math.ceil(total / PART_TOKENS))
     dealt = deal_tokens(docs, vocabulary, parts)
     counts = common_counts(dealt, size)
+    seen, counts = counts.sum(axis=0), counts[:size]
+
+    # Every word is followed by another or by the end of its text, so it has as many followers as it has places.
+    # Before any seating, a common word's restaurant is taken to have a table for half of its customers.
+    followers = seen.astype(float)
+    reports = seat_parts(dealt, vocabulary, Totals(followers, followers / 2, followers, total / 2, total / 10, total / 20), parts)
+    sums = reported_sums(reports, size)
+    (rare_words, rare_parent, rare_tables), by_context, by_word = sums[:3], sums[3: 3 + size], sums[3 + size:]
 
-    # Before any seating, each context is taken to have a table for half of its customers.
-    common_followers = counts.sum(axis=1).astype(float)
-    followers = common_followers + rare_followers(dealt, size + 1)
-    totals = Totals(followers, followers / 2, total / 10, total / 20)
-    found = dict(rare_totals(dealt, totals, parts).collect())  # a row per context
-    rare_tables = np.array([found.get(k, 0.0) for k in range(size + 1)])
     word, context = np.nonzero(counts.T)
-    customers, tables, parent = counts.T[word, context], np.zeros(0), np.zeros(0)
-    totals = Totals(followers, rare_tables + np.minimum(common_followers, size), found.get(-1, 0.0) + size, found.get(-2, 0.0) + int((counts.sum(axis=0) > 0).sum()))
-    for tables, parent, _ in sweeps(context, word, customers, size, totals, -1 % 2**32):
+    pairs = Pairs(context, word, counts.T[word, context], by_word, np.ones(size))
+    opened = by_context + np.minimum(counts.sum(axis=1), size)
+    totals = Totals(followers, opened, followers, rare_tables + len(word), rare_parent + size, rare_words + int((seen > 0).sum()))
+    tables, parent = np.zeros(0), np.zeros(0)
+    for tables, parent, _ in sweeps(pairs, opened, totals, -1 % 2**32):
         pass
-    totals = Totals(followers, rare_tables + np.bincount(context, tables, minlength=size + 1), found.get(-1, 0.0) + float(parent.sum()), totals.words)
+    opened = by_context + np.bincount(context, tables, minlength=size)
+    totals = Totals(followers, opened, pairs.arrivals(tables), rare_tables + float(tables.sum()), rare_parent + float(parent.sum()), totals.words)
 
-    every = np.arange((size + 1) * size)
+    every = np.arange(size * size)
     pair = np.full(len(every), -1)
     pair[context * size + word] = np.arange(len(word))
-    common_scores = predict(every // size, pair, every % size, context, customers, size, word, totals, -1 % 2**32)
-    scores = block_scores(dealt, rare_scores(dealt, totals), counts.sum(axis=0), common_scores)
+    common_scores = predict(every // size, pair, every % size, pairs, followers, opened, totals, -1 % 2**32)
+    common_scores = np.append(common_scores, np.zeros(size))  # after a rare word, the parts score common words
+    scores = block_scores(dealt, part_scores(dealt, answers(reports), vocabulary, totals, parts), seen, common_scores)
     norm = math.log10(total + 0.5 * (totals.words + 1))
     return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
@@ -272,47 +389,35 @@ def common_counts(dealt: DataFrame, size: int) -> np.ndarray:
     return counts.reshape(size + 1, size)
 
 
-def rare_followers(dealt: DataFrame, contexts: int) -> np.ndarray:
-    """How many rare words follow each context in learned texts."""
+def part_scores(dealt: DataFrame, answered: DataFrame, vocabulary: Vocabulary, totals: Totals, parts: int) -> DataFrame:
+    """For each block and part, what the part's tokens add to the block's documents.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(contexts, dtype=np.int64)
-        for batch in batches:
-            for data in batch.column("data").to_pylist():
-                context = unpack(data, "u8", "u4", "u2")[2]
-                total += np.bincount(context[context < HELD_OUT], minlength=contexts)
-        yield pa.RecordBatch.from_pydict({"context": np.arange(contexts), "n": total})
-
-    found = dict(dealt.where("part >= 0").select("data").mapInArrow(count, "context long, n long").groupBy("context").agg(F.sum("n")).collect())
-    return np.array([found.get(k, 0) for k in range(contexts)], dtype=float)
-
-
-def rare_scores(dealt: DataFrame, totals: Totals) -> DataFrame:
-    """For each block and part, what the part's words add to the block's documents."""
+    Common words count and weigh in their block; here they add to the score alone.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        columns = [unpack(x, "u8", "u4", "u2") for x in table["data"].to_pylist()]
-        words, text, contexts = (np.concatenate([c[k] for c in columns]) for k in range(3))
-        learned, context = contexts < HELD_OUT, (contexts & (HELD_OUT - 1)).astype(np.int64)
-        distinct_words, pairs_word, pairs_context, customers = count_pairs(words[learned], contexts[learned])
-        if len(distinct_words):
-            word = np.minimum(np.searchsorted(distinct_words, words), len(distinct_words) - 1)
-            word = np.where(distinct_words[word] == words, word, -1)
-        else:
-            word = np.full(len(words), -1)
-        codes, own = pairs_word << 16 | pairs_context, word << 16 | context
-        pair = np.minimum(np.searchsorted(codes, own), max(len(codes) - 1, 0))
-        pair = np.where(np.append(codes, -1)[pair] == own, pair, -1) if len(codes) else np.full(len(own), -1)
-        scores = predict(context, pair, word, pairs_context, customers, len(distinct_words), pairs_word, totals, int(table["part"][0].as_py()))
-        seen = np.append(np.bincount(pairs_word, customers, minlength=len(distinct_words)), 0)[word]
-        cuts, data = np.cumsum([0, *[len(c[0]) for c in columns]]), []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            codes, texts = pd.factorize(text[a:b])
-            data.append(pack(texts, np.bincount(codes).astype(np.uint32), np.bincount(codes, seen[a:b] > 0).astype(np.uint32),
-                             np.bincount(codes, np.log10(seen[a:b] + 0.5)), np.bincount(codes, scores[a:b]).astype(np.float32)))
-        return pa.table({"block": table["block"], "part": table["part"], "ids": pa.nulls(len(data), pa.list_(pa.int64())), "data": pa.array(data, pa.binary())})
-
-    return dealt.where("part >= 0").groupBy("part").applyInArrow(run, TOKEN_COLUMNS)
+        blocks, data = table["block"].to_numpy(), table["data"].to_pylist()
+        tokens_at, answers_at = np.flatnonzero(blocks >= 0), np.flatnonzero(blocks < 0)
+        part = Part([data[k] for k in tokens_at], vocabulary)
+        followers, opened = (np.append(x, 0.0)[part.context_number] for x in (totals.followers, totals.tables))
+        homes = np.where(part.rare_context, home(part.contexts, parts).astype(np.int64), -1)
+        order = np.argsort(homes, kind="stable")[np.count_nonzero(~part.rare_context):]
+        if len(order):  # answers by home hold the restaurants in the order of their hashes
+            answered = [unpack(data[k], "i8", "i8") for k in answers_at[np.argsort(-blocks[answers_at])]]
+            followers[order], opened[order] = (np.concatenate([x[k] for x in answered]) for k in (0, 1))
+        common = np.append(totals.arrivals, 0)[part.word_number]
+        pairs, pair = part.pairs(common, part.rare_word.astype(np.int64))
+        word = np.where(part.seen[part.word] > 0, part.word, -1)
+        scores = predict(part.context, pair, np.where(part.rare_word[part.word], word, part.word), pairs, followers, opened, totals, int(table["part"][0].as_py()))
+        seen, rare, found = part.seen[part.word], part.rare_word[part.word], []
+        for a, b in zip(part.cuts[:-1], part.cuts[1:]):
+            codes, texts = pd.factorize(part.text[a:b])
+            own = rare[a:b]
+            found.append(pack(texts, np.bincount(codes, own).astype(np.uint32), np.bincount(codes, own & (seen[a:b] > 0)).astype(np.uint32),
+                              np.bincount(codes, own * np.log10(seen[a:b] + 0.5)), np.bincount(codes, scores[a:b]).astype(np.float32)))
+        return pa.table({"block": blocks[tokens_at], "part": table["part"].take(pa.array(tokens_at)), "ids": pa.nulls(len(found), pa.list_(pa.int64())), "data": pa.array(found, pa.binary())})
+
+    return dealt.where("part >= 0").unionByName(answered).groupBy("part").applyInArrow(run, TOKEN_COLUMNS)
 
 
 def block_scores(dealt: DataFrame, rare: DataFrame, common_seen: np.ndarray, common_scores: np.ndarray) -> DataFrame:

@@ -274,6 +274,19 @@ def test_language_model_against_plain_counts(spark, docs):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
+@pytest.mark.parametrize("part_tokens", [2_000_000, 4_000])
+def test_language_model_knows_what_follows_rare_words(spark, monkeypatch, part_tokens):
+    """Each of 1000 made-up words is always followed by its own partner, and that by a common word."""
+    monkeypatch.setattr(language_model, "PART_TOKENS", part_tokens)
+    pick = random.Random(4)
+    texts = [" ".join(f"a{i} b{i} the" for i in pick.sample(range(1000), 100)) for _ in range(80)]
+    texts += [" ".join(f"a{i} b{i} the" for i in range(50)), " ".join(f"a{i} b{i + 1} the" for i in range(50)), " ".join(f"a{i} the b{i}" for i in range(50))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).cache()
+    rows.count()
+    scores = {r.doc_id: r.score for r in language_model.score_documents(rows, F.col("doc_id") >= 80).collect()}
+    assert scores[80] > scores[81] + 50 and scores[80] > scores[82] + 50
+
+
 def test_seating_matches_one_by_one_arrivals():
     chance = np.random.default_rng(1)
     fast = language_model.seat(np.full(4000, 200), np.full(4000, 3.0), 0.5, chance).mean()
