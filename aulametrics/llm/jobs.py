@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulametrics.llm import decontamination, language_model, mixing, near_duplicates, personal_data, quality_classifier
-from aulametrics.llm import quality_rules, sharding, token_files, toxicity
+from aulametrics.llm import quality_rules, repeated_lines, sharding, token_files, toxicity
 from aulametrics.session import new_work_dir
 
 LIKELY = 0.7
@@ -92,3 +92,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of each text under a model of the corpus, beside plain word frequencies."""
     return language_model.score_documents(_table(spark, tables_dir, "documents"), _held_out(5, 1))
+
+
+def lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each text has and loses because many documents share them, and a checksum of the rest."""
+    return repeated_lines.without_repeated_lines(_table(spark, tables_dir, "documents")).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
