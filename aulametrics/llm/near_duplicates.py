@@ -15,8 +15,9 @@ Copies of one text differ from each other by the edits of both, but from a copy
 with few edits by little more than their own. So each member first meets the
 bucket's central members, which share the most buckets with others; that finds
 nearly every link. Members still apart from the bucket's largest class are then
-held against all others, by finer sketches and in blocks. Connected components
-of the verified links are the classes. Equal texts are one text and never meet.
+held against all others, in blocks: finer sketches choose the pairs whose shingles
+are compared, and a block returns only links that join two classes. Connected
+components of the links are the classes. Equal texts are one text and never meet.
 """
 
 from __future__ import annotations
@@ -37,13 +38,14 @@ from aulametrics.llm.tables import settle
 from aulametrics.llm.words import in_pieces, mix, ragged, shingle_hashes, text_bytes, word_hashes
 
 SIMILAR = 0.8
-ROUNDING = 1e-9  # what sums of weights may miss
+ROUNDING = 1e-6  # what sums of weights may miss
 BANDS, ROWS = 20, 5
 COMMON = 0.01  # words in a smaller share of documents all count as this rare
 RARE = 0.2  # what the rarest words weigh more than one that is in every document
 BLOCK = 1 << 15
 CENTRAL = 6  # members of a bucket that all others meet
-TOGETHER = 8192  # texts in a block of a bucket
+TOGETHER = 1 << 21  # shingles in a block of a bucket, where the samples of a text count as ``SKETCH``
+SKETCH = 100
 SAMPLES, FINE_SAMPLES = BANDS * ROWS, 4 * BANDS * ROWS
 PLAUSIBLE, PLAUSIBLE_FINE = 0.6, 0.7  # 5 standard deviations below the threshold
 
@@ -73,7 +75,7 @@ def word_weights(docs: DataFrame) -> WordWeights:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             words, bounds = word_hashes(batch.column("text"), lower=True)
             texts = np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(bounds))
             codes, values = pd.factorize(words)
@@ -148,14 +150,13 @@ class Sampler:
         return drawn
 
 
-def band_keys(texts: pa.Array, weights: WordWeights, sampler: Sampler) -> list[tuple[np.ndarray, bytes] | None]:
+def band_keys(shingles: np.ndarray, weight: np.ndarray, bounds: np.ndarray, sampler: Sampler) -> list[tuple[np.ndarray, bytes] | None]:
     """For each text the ``BANDS`` keys of its bands, and a sketch with one byte of every sample; None without a shingle.
 
     The bands use the first samples, which are the same however many are drawn.
     """
-    shingles, weight, bounds = weighted_shingles(texts, weights)
     some = np.flatnonzero(np.diff(bounds))
-    keys: list[tuple[np.ndarray, bytes] | None] = [None] * len(texts)
+    keys: list[tuple[np.ndarray, bytes] | None] = [None] * (len(bounds) - 1)
     at = 0
     while at < len(some):
         to = max(at + 1, int(np.searchsorted(bounds[some], bounds[some[at]] + BLOCK)))
@@ -178,21 +179,38 @@ def text_key() -> Column:
     return F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")))
 
 
-def signed(docs: DataFrame, weights: Broadcast, samples: int = SAMPLES) -> DataFrame:
-    """``doc_id``, ``key`` of the text, its ``sketch`` and ``bands``, both null for texts under five words."""
-    sampler = Sampler(samples)
+def signed(docs: DataFrame, weights: Broadcast) -> DataFrame:
+    """``doc_id``, ``key`` of the text, how many ``shingles`` it has, its ``sketch`` and ``bands``, both null for texts under five words."""
+    sampler = Sampler(SAMPLES)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
-            keys = band_keys(batch.column("text"), weights.value, sampler)
+            shingles, amounts, bounds = weighted_shingles(batch.column("text"), weights.value)
+            keys = band_keys(shingles, amounts, bounds, sampler)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "key": batch.column("key"),
+                "doc_id": batch.column("doc_id"), "key": batch.column("key"), "shingles": np.diff(bounds),
                 "sketch": pa.array([k and k[1] for k in keys], pa.binary()),
                 "bands": pa.array([k and k[0] for k in keys], pa.list_(pa.int64()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), text_key().alias("key"))
-    return rows.mapInArrow(sign, f"doc_id {kind}, key binary, sketch binary, bands array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, key binary, shingles long, sketch binary, bands array<long>")
+
+
+def with_shingles(texts: DataFrame, weights: Broadcast) -> DataFrame:
+    """``key``, ``bands``, a ``sketch`` of ``FINE_SAMPLES`` and all weighted shingles of texts of five words or more."""
+    sampler = Sampler(FINE_SAMPLES)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            shingles, amounts, bounds = weighted_shingles(batch.column("text"), weights.value)
+            bands, sketches = zip(*band_keys(shingles, amounts, bounds, sampler))
+            hashes, weighed = ([x[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])] for x in (shingles, amounts.astype(np.float32)))
+            yield pa.RecordBatch.from_pydict({
+                "key": batch.column("key"), "bands": pa.array(bands, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.binary()),
+                "hashes": pa.array(hashes, pa.binary()), "amounts": pa.array(weighed, pa.binary())})
+
+    return texts.select("key", "text").mapInArrow(sign, "key binary, bands array<long>, sketch binary, hashes binary, amounts binary")
 
 
 def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -232,12 +250,12 @@ def similarities(pairs: DataFrame, texts: DataFrame, weights: Broadcast) -> Data
 
 
 def shared_buckets(signatures: DataFrame) -> DataFrame:
-    """(``bucket``, ``key``, ``size``, ``met``) of the texts that share a band with another.
+    """(``bucket``, ``key``, ``shingles``, ``size``, ``met``) of the texts that share a band with another.
 
     ``met`` is the sum of the sizes of a text's buckets: high for central texts.
     """
-    once = signatures.where("bands is not null").groupBy("key").agg(F.first("bands").alias("bands"))
-    members = once.select("key", F.explode("bands").alias("bucket"))
+    once = signatures.where("bands is not null").groupBy("key").agg(F.first("bands").alias("bands"), F.first("shingles").alias("shingles"))
+    members = once.select("key", "shingles", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(sizes, "bucket").withColumn("met", F.sum("size").over(Window.partitionBy("key")))
     return settle(members, "bucket-members")
@@ -251,11 +269,36 @@ def with_central(members: DataFrame) -> DataFrame:
     return pairs.where("one != other").select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
 
 
+class Block:
+    """Texts of a bucket, held against each other by their exact shingles."""
+
+    def __init__(self, rows: pa.Table):
+        hashes, cuts = text_bytes(rows["hashes"].combine_chunks())
+        self.amounts = text_bytes(rows["amounts"].combine_chunks())[0].view(np.float32)
+        self.codes = pd.factorize(hashes.view(np.uint64))[0]
+        self.cuts, self.sizes = cuts // 8, np.diff(cuts) // 8
+        self.totals = np.add.reduceat(self.amounts, self.cuts[:-1], dtype=float)
+        self.own = np.zeros(self.codes.max() + 1, dtype=np.float32)
+
+    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the texts ``others`` whose Jaccard similarity to ``one``, weighted or plain, is high enough."""
+        mine = slice(self.cuts[one], self.cuts[one + 1])
+        self.own[self.codes[mine]] = self.amounts[mine]
+        at, starts = ragged(self.cuts[others], self.sizes[others]), np.cumsum(self.sizes[others]) - self.sizes[others]
+        least = np.minimum(self.own[self.codes[at]], self.amounts[at])
+        self.own[self.codes[mine]] = 0
+        shared, common = np.add.reduceat(least, starts, dtype=float), np.add.reduceat(least > 0, starts, dtype=int)
+        weighted = shared / (self.totals[one] + self.totals[others] - shared)
+        plain = common / (self.sizes[one] + self.sizes[others] - common)
+        return others[np.maximum(weighted, plain) >= SIMILAR - ROUNDING]
+
+
 def _compare_block(rows: pa.Table) -> pa.Table:
-    """The plausible pairs of one block of texts ``apart`` and one of ``others`` in a bucket.
+    """Links between classes, from one block of texts that ask and one of texts asked in a bucket.
 
     A pair that shares several buckets counts only in the one of least number,
-    and two texts apart meet once.
+    and two texts apart meet once. Classes joined here count as one from then on,
+    so there are fewer links than texts, however many pairs are similar.
     """
     rows = rows.combine_chunks()
     bucket = rows["bucket"][0].as_py()
@@ -263,42 +306,46 @@ def _compare_block(rows: pa.Table) -> pa.Table:
     bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     keys, classes = np.ascontiguousarray(keys).view(">u8"), pd.factorize(rows["class"].to_pandas())[0]
     asks, apart = rows["asks"].to_numpy(), rows["apart"].to_numpy()
-    one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
+    one, other, block = np.flatnonzero(asks), np.flatnonzero(~asks), Block(rows)
     columns = np.ascontiguousarray(sketches[other].T)
-    found = [np.zeros((0, 2), dtype=np.int64)]
+    links = []
     for at in range(0, len(one), 256):
         some = one[at: at + 256]
         equal = np.zeros((len(some), len(other)), dtype=np.uint16)
         for own, column in zip(sketches[some].T, columns):
             equal += own[:, None] == column
-        i, j = np.nonzero(equal >= PLAUSIBLE_FINE * len(columns))
-        i, j = some[i], other[j]
-        before = (keys[i, 0] < keys[j, 0]) | (keys[i, 0] == keys[j, 0]) & (keys[i, 1] < keys[j, 1])
-        right = (classes[i] != classes[j]) & (before | ~apart[j])
-        i, j = i[right], j[right]
-        least = np.where(bands[i] == bands[j], bands[i], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-        found.append(np.stack([i, j], axis=1)[least == bucket])
-    pairs = np.concatenate(found)
-    return pa.table({"a": rows["key"].take(pa.array(pairs[:, 0])), "b": rows["key"].take(pa.array(pairs[:, 1]))})
+        for i, plausible_ones in zip(some.tolist(), equal >= PLAUSIBLE_FINE * len(columns)):
+            j = other[plausible_ones]
+            before = (keys[i, 0] < keys[j, 0]) | (keys[i, 0] == keys[j, 0]) & (keys[i, 1] < keys[j, 1])
+            j = j[(classes[i] != classes[j]) & (before | ~apart[j])]
+            least = np.where(bands[i] == bands[j], bands[i], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
+            j = j[least == bucket]
+            for k in block.similar(i, j).tolist() if len(j) else []:
+                if classes[i] != classes[k]:
+                    links.append((i, k))
+                    classes[classes == classes[k]] = classes[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": rows["key"].take(pa.array(a, pa.int64())), "b": rows["key"].take(pa.array(b, pa.int64()))})
 
 
 def still_apart(members: DataFrame, classes: DataFrame, texts: DataFrame, weights: Broadcast) -> DataFrame:
-    """Pairs (``a``, ``b``) of different classes that share a bucket, have not met and may be similar.
+    """Links (``a``, ``b``) between classes whose texts share a bucket but have not met.
 
     Members outside a bucket's largest class are held against all its members.
-    Both are dealt into blocks of about ``TOGETHER`` texts, and a task compares
-    two blocks, so that neither memory nor output grows with the bucket.
+    Both are dealt into blocks of about ``TOGETHER`` shingles, and a task compares
+    two blocks, so that its memory does not grow with the bucket.
     """
     placed = members.where(F.col("size") > CENTRAL).join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
-    main = placed.groupBy("bucket", "class").count().groupBy("bucket").agg(
-        F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    placed = settle(placed.join(main, "bucket").select("bucket", "key", "size", "class", (F.col("class") != F.col("main")).alias("apart")), "bucket-classes")
-    fine = settle(signed(texts.join(placed.select("key").distinct(), "key", "leftsemi"), weights, FINE_SAMPLES).select("key", "sketch", "bands"), "fine-sketches")
-    blocks = F.ceil(F.col("size") / TOGETHER).cast("int")
+    main = placed.groupBy("bucket", "class").agg(F.count("*").alias("count"), F.sum(F.col("shingles") + SKETCH).alias("load"))
+    main = main.groupBy("bucket").agg(
+        F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes"), F.sum("load").alias("load")).where("classes > 1")
+    placed = settle(placed.join(main, "bucket").select("bucket", "key", "load", "class", (F.col("class") != F.col("main")).alias("apart")), "bucket-classes")
+    fine = settle(with_shingles(texts.join(placed.select("key").distinct(), "key", "leftsemi"), weights), "fine-sketches")
+    blocks = F.ceil(F.col("load") / TOGETHER).cast("int")
     own, all_blocks = F.pmod(F.xxhash64("key"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
     asking = placed.where("apart").select("*", F.lit(True).alias("asks"), own.alias("row"), all_blocks.alias("column"))
     asked = placed.select("*", F.lit(False).alias("asks"), all_blocks.alias("row"), own.alias("column"))
-    return asking.unionByName(asked).drop("size").join(fine, "key").groupBy("bucket", "row", "column").applyInArrow(_compare_block, "a binary, b binary").distinct()
+    return asking.unionByName(asked).drop("load").join(fine, "key").groupBy("bucket", "row", "column").applyInArrow(_compare_block, "a binary, b binary").distinct()
 
 
 def similar_classes(docs: DataFrame, signatures: DataFrame, weights: Broadcast) -> DataFrame:
@@ -313,7 +360,7 @@ def similar_classes(docs: DataFrame, signatures: DataFrame, weights: Broadcast)
         return similarities(pairs, texts, weights).where(F.col("similarity") >= SIMILAR - ROUNDING).select("a", "b")
 
     classes = components(links(plausible(with_central(members), sketches)))
-    more = links(still_apart(members, classes, texts, weights))
+    more = still_apart(members, classes, texts, weights)
     return components(more.unionByName(classes.select(F.col("key").alias("a"), F.col("class").alias("b"))))
 
 
@@ -341,5 +388,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     keepers = near_duplicate_classes(docs).where("keeper").select(F.col("doc_id").alias("_id"), F.unhex("text_key").alias("_key")).distinct()
     rows = docs.select(F.struct("*").alias("row"), text_key().alias("_key"))
     kept = rows.join(keepers, (rows["_key"] == keepers["_key"]) & rows["row.doc_id"].eqNullSafe(keepers["_id"])).select("row", keepers["_key"])
-    one = Window.partitionBy("_key").orderBy(F.lit(0))  # only rows equal in id and text are still several
+    one = Window.partitionBy("_key").orderBy("row")  # only rows equal in id and text are still several
     return kept.withColumn("n", F.row_number().over(one)).where("n = 1").select("row.*")

@@ -143,6 +143,30 @@ def test_near_duplicates_in_a_large_bucket(spark):
     assert len(alone) > 20 and all(list(found.values()).count(found[i]) <= texts.count(texts[i]) for i in alone)
 
 
+def test_many_half_similar_copies_make_few_links(spark):
+    """Made-up copies that share about three quarters of their shingles, and one pair that shares nearly all."""
+    rng = np.random.default_rng(8)
+
+    def copy(words, n):
+        words = list(words)
+        for at in rng.choice(range(5, 395), n, replace=False):
+            words[at] = f"x{rng.integers(10**6)}"
+        return " ".join(words)
+
+    base = [f"w{i}" for i in range(400)]
+    made = []
+    for n in (100, 200):
+        texts = [copy(base, 6) for _ in range(n)]
+        texts.append(copy(texts[0].split(), 1))
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+        weights = spark.sparkContext.broadcast(near_duplicates.WordWeights(np.zeros(0, dtype=np.uint64), np.zeros(0), 1.0))
+        members = near_duplicates.shared_buckets(near_duplicates.signed(docs, weights))
+        keyed = docs.select(near_duplicates.text_key().alias("key"), "text")
+        nobody = spark.createDataFrame([], "key binary, class binary")
+        made.append(near_duplicates.still_apart(members, nobody, keyed, weights).count())
+    assert 1 <= made[0] <= 100 and made[1] <= 200
+
+
 def test_near_copies_of_a_third_of_all_texts_are_one_class(spark):
     """Each made-up copy has a few words of its own after the text that all share."""
     base = prose(60, 300)
