@@ -34,7 +34,7 @@ from aulametrics.llm.words import in_pieces, mix, word_hashes
 COMMON = 1 / 500
 KEPT = ~np.uint64(0xFFFF)  # 48 bits tell the words of any corpus apart
 END = mix(np.array([0xE0D], dtype=np.uint64))[0] & KEPT  # closes every text, and is the context of its first word
-PART_TOKENS = 400_000
+PART_TOKENS = 600_000
 HELD_OUT = np.uint32(1 << 31)  # marks the text of a token that is not learned from
 DISCOUNT, STRENGTH = 0.75, 5.0  # of the context restaurants
 TOP_DISCOUNT, TOP_STRENGTH = 0.6, 10.0  # of the parent restaurant
@@ -124,7 +124,7 @@ def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFram
     size = len(vocabulary.words)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(in_pieces(batches, 8 << 20)):
+        for k, batch in enumerate(in_pieces(batches, 16 << 20)):
             block = TaskContext.get().partitionId() << 32 | k
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
             words, text = tokens(batch.column("text"))
