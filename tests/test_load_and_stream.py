@@ -3,7 +3,6 @@ across re-runs, stops and replayed micro-batches."""
 
 import datetime as dt
 import os
-import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -27,6 +26,14 @@ def _upload_frames(spark):
                           2: (FULL, [line.format(i=9)]), 3: (FULL, [])})
 
 
+def _uploaded(spark, store, seed):
+    """The record id of every (upload, line) in the store; fails if one is there twice."""
+    rows = load.read_store(spark, store, seed).where("origin = 'upload'").select("upload_id", "line_no", "record_id").collect()
+    found = {(r.upload_id, r.line_no): r.record_id for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
 def test_loader_is_idempotent_and_survives_a_stop(spark):
     store = _scratch() + "/store"
     seed = records(spark, [{"record_id": 5, "id_estudiante": 1}, {"record_id": 5, "id_estudiante": 1},
@@ -35,26 +42,40 @@ def test_loader_is_idempotent_and_survives_a_stop(spark):
     load.init_store(spark, store, seed)
     files, lines = _upload_frames(spark)
     first = files.where("upload_id = 1")
+    # A load that stops before its ledger entry is invisible.
+    stopped = load.write_load(spark, store, first, lines)
+    assert load.read_store(spark, store, seed).where("origin = 'upload'").count() == 0
     assert load.load_uploads(spark, store, first, lines) == 1
-    before = sorted(map(tuple, load.read_store(spark, store).collect()), key=str)
-    # A stop after the rows were written but before the ledger entry: the
-    # batch is invisible, and the next run rewrites it.
-    shutil.rmtree(f"{store}/ledger/batch=1")
-    assert load.read_store(spark, store).where("origin = 'upload'").count() == 0
-    assert load.load_uploads(spark, store, first, lines) == 1
-    assert sorted(map(tuple, load.read_store(spark, store).collect()), key=str) == before
+    before = _uploaded(spark, store, seed)
     assert load.load_uploads(spark, store, first, lines) == 0
     assert load.load_uploads(spark, store, files, lines) == 2
-    rows = load.read_store(spark, store)
+    # The first one goes on after all: the upload it wrote is loaded by now.
+    load.commit_load(spark, store, first, stopped)
+    rows = load.read_store(spark, store, seed)
     assert rows.where("origin = 'store'").count() == 3
-    uploaded = rows.where("origin = 'upload'")
-    assert uploaded.count() == 4
-    assert uploaded.select("record_id").distinct().count() == 4
-    assert uploaded.where("record_id <= 9").count() == 0
+    after = _uploaded(spark, store, seed)
+    assert len(after) == len(set(after)) == 4 and before.items() <= after.items()
+    assert len(set(after.values())) == 4 and min(after.values()) > 9
     assert [tuple(r) for r in load.read_quarantine(spark, store).select("upload_id", "reason").collect()] == [
         (1, "field_count")]
 
 
+def test_two_loads_at_once_add_each_upload_once(spark):
+    """Uploads known by hashes of 64 bits, one of them in both loads."""
+    store, seed = _scratch() + "/store", records(spark, [{"record_id": 5, "id_estudiante": 1}])
+    load.init_store(spark, store, seed)
+    ids = {1: -2**63, 2: 2**63 - 1, 3: 17}
+    files, lines = (t.replace(ids, subset=["upload_id"]) for t in _upload_frames(spark))
+    one, other = files.where(F.col("upload_id") != 17), files.where(F.col("upload_id") > 0)
+    slow, fast = load.write_load(spark, store, one, lines), load.write_load(spark, store, other, lines)
+    load.commit_load(spark, store, other, fast)
+    before = _uploaded(spark, store, seed)
+    load.commit_load(spark, store, one, slow)
+    after = _uploaded(spark, store, seed)
+    assert len(before) == 1 and before.items() <= after.items()
+    assert len(after) == len(set(after.values())) == 4 and load.load_uploads(spark, store, files, lines) == 0
+
+
 def _stage(df, folder):
     df.coalesce(1).write.mode("append").parquet(folder)
 
