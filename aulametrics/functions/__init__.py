@@ -4,6 +4,8 @@ Unicode trimming, labels and guarded correlation."""
 from aulametrics.functions.expressions import (
     WHITESPACE,
     exact_mean,
+    exact_mean_of_sums,
+    exact_sums,
     month_label,
     nan_to_null,
     pearson,
@@ -17,6 +19,8 @@ from aulametrics.functions.expressions import (
 __all__ = [
     "WHITESPACE",
     "exact_mean",
+    "exact_mean_of_sums",
+    "exact_sums",
     "month_label",
     "nan_to_null",
     "pearson",

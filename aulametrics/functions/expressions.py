@@ -57,6 +57,25 @@ def exact_mean(c: Column | str) -> Column:
     return F.when((F.count(exact) == F.count(c)) & total.isNotNull(), F.try_divide(total, F.count(c))).otherwise(F.avg(c))
 
 
+def exact_sums(c: Column, name: str) -> list[Column]:
+    """What ``exact_mean_of_sums`` needs of one group: the exact sum and count of
+    its values, and the plain sum and count of all, too large ones included."""
+    exact = c.try_cast("decimal(28,6)")
+    return [
+        F.try_sum(exact).alias(f"{name}_exact"),
+        F.count(exact).alias(f"{name}_exact_n"),
+        F.sum(c).alias(f"{name}_sum"),
+        F.count(c).alias(f"{name}_n"),
+    ]
+
+
+def exact_mean_of_sums(name: str) -> Column:
+    """``exact_mean`` over several groups, from the ``exact_sums`` of each."""
+    total, n = F.try_sum(f"{name}_exact").cast("double"), F.sum(f"{name}_n")
+    all_exact = (F.sum(f"{name}_exact_n") == n) & total.isNotNull()
+    return F.when(all_exact, F.try_divide(total, n)).otherwise(F.try_divide(F.sum(f"{name}_sum"), n))
+
+
 def percent(part: Column | str, whole: Column | str, digits: int = 2) -> Column:
     """``part / whole * 100``, in that order, rounded half-even."""
     return round_half_even(F.try_divide(_col(part), _col(whole)) * F.lit(100.0), digits)

@@ -9,11 +9,11 @@ id sets, so a very frequent id is combined map-side and never skews a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aulametrics.functions import month_label, percent, round_half_even
-from aulametrics.schema import ACCESS_BANDS, FAMILY, STUDENT
+from aulametrics.functions import exact_mean_of_sums, exact_sums, month_label, percent, round_half_even
+from aulametrics.schema import ABSENT, ACCESS_BANDS, FAMILY, STUDENT
 from aulametrics.sources.records import require_columns
 
 ROLE_ID_COLUMNS = ["id_estudiante", "tipo_usuario"]
@@ -157,25 +157,19 @@ def grades_by_family_engagement(records: DataFrame) -> DataFrame:
     """Mean grade and attendance on student rows, for students whose family
     consults and for those whose family never does.
 
-    Per student the exact decimal sums and counts are carried, so the class
-    means equal the means over all of the class's student rows.
+    Per student the parts of an exact mean are carried, so the class means
+    equal the means over all of the class's student rows.
     """
     require_columns(records, ROLE_ID_COLUMNS + ["nota", "asistencia"], "grades_by_family_engagement")
     student_row = _is(STUDENT)
-
-    def on_student_rows(c: str):
-        return F.when(student_row, F.col(c))
-
     per_student = (
         records.where(F.col("id_estudiante").isNotNull())
         .groupBy("id_estudiante")
         .agg(
             F.coalesce(F.bool_or(student_row), F.lit(False)).alias("_student"),
             F.coalesce(F.bool_or(_is(FAMILY)), F.lit(False)).alias("con_consultas"),
-            F.sum(on_student_rows("nota").try_cast("decimal(28,6)")).alias("_nota_sum"),
-            F.count(on_student_rows("nota")).alias("_nota_n"),
-            F.sum(on_student_rows("asistencia").try_cast("decimal(28,6)")).alias("_asis_sum"),
-            F.count(on_student_rows("asistencia")).alias("_asis_n"),
+            *exact_sums(F.when(student_row, F.col("nota")), "_nota"),
+            *exact_sums(F.when(student_row, F.col("asistencia")), "_asis"),
         )
         .where("_student")
     )
@@ -183,10 +177,42 @@ def grades_by_family_engagement(records: DataFrame) -> DataFrame:
         per_student.groupBy("con_consultas")
         .agg(
             F.count(F.lit(1)).alias("estudiantes"),
-            round_half_even(F.try_divide(F.sum("_nota_sum").cast("double"), F.sum("_nota_n")), 2).alias("promedio_nota"),
-            round_half_even(F.try_divide(F.sum("_asis_sum").cast("double"), F.sum("_asis_n")), 2).alias(
-                "asistencia_promedio"
-            ),
+            round_half_even(exact_mean_of_sums("_nota"), 2).alias("promedio_nota"),
+            round_half_even(exact_mean_of_sums("_asis"), 2).alias("asistencia_promedio"),
         )
         .orderBy("con_consultas")
     )
+
+
+def family_response_to_absences(records: DataFrame, within_seconds: int = 604_800) -> DataFrame:
+    """Every absence with the student's first family consult after it, if that
+    came within ``within_seconds``; a consult at the same instant is no answer.
+
+    One student can hold a large share of all rows, so no task scans a whole
+    student: rows meet by student and hour, and an absence without an answer in
+    its own hour takes the first consult of a later hour. A student's hours are
+    bounded by the time span, however many rows there are.
+    """
+    require_columns(records, ACCESS_COLUMNS + ["record_id", "id_estudiante", "estado_asistencia"], "family_response_to_absences")
+    absent = F.coalesce(F.col("estado_asistencia") == F.lit(ABSENT), F.lit(False))
+    rows = records.where(F.col("id_estudiante").isNotNull() & F.col("timestamp").isNotNull() & (absent | _is(FAMILY))).select(
+        "record_id",
+        "id_estudiante",
+        F.col("timestamp").alias("ausencia"),
+        F.when(_is(FAMILY), F.col("timestamp")).alias("_consult"),
+        absent.alias("_absent"),
+        F.date_trunc("hour", "timestamp").alias("_hour"),
+        # Counts down, so that what comes later stands before the current row.
+        F.expr("timestampdiff(MICROSECOND, timestamp, TIMESTAMP_NTZ'2000-01-01 00:00:00')").alias("_down"),
+    )
+    later_rows = Window.partitionBy("id_estudiante", "_hour").orderBy("_down").rangeBetween(Window.unboundedPreceding, -1)
+    answered = rows.withColumn("_same_hour", F.min("_consult").over(later_rows)).where("_absent")
+    later_hours = Window.partitionBy("id_estudiante").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("id_estudiante", "_hour").agg(F.min("_consult").alias("_first")).select(
+        "id_estudiante", "_hour", F.min("_first").over(later_hours).alias("_later_hour")
+    )
+    consult = F.coalesce("_same_hour", "_later_hour")
+    in_time = consult <= F.col("ausencia") + F.make_dt_interval(secs=F.lit(within_seconds))
+    return answered.join(hours, ["id_estudiante", "_hour"]).select(
+        "record_id", "id_estudiante", "ausencia", F.when(in_time, consult).alias("consulta")
+    )

@@ -14,7 +14,7 @@ QUARTILES = [0.25, 0.5, 0.75]
 MATRIX_COLUMNS = ["id_estudiante", "grupo_id", "nota", "asistencia"]
 
 
-def _describe(m: str, approx: bool = False) -> list[Column]:
+def describe_measure(m: str, approx: bool = False) -> list[Column]:
     """count, mean, sample std, min, p25, p50, p75 and max of ``m``; all but
     the count rounded half-even to 2 decimals. Quartiles interpolate
     linearly between order statistics (1, 2, 3, 4 gives 1.75, 2.5, 3.25)."""
@@ -45,7 +45,7 @@ def describe_by(records: DataFrame, key: str, measures: Sequence[str], approx: b
     them from a fixed-size quantile sketch instead.
     """
     require_columns(records, [key, *measures], "describe_by")
-    aggs = [a for m in measures for a in _describe(m, approx)]
+    aggs = [a for m in measures for a in describe_measure(m, approx)]
     return records.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs).orderBy(key)
 
 
@@ -79,6 +79,22 @@ def group_grade_attendance_corr(records: DataFrame) -> DataFrame:
     )
 
 
+def correlation_aggregates(columns: Sequence[str]) -> list[Column]:
+    """The correlation of each unordered pair of ``columns``, as ``_c<i>_<j>``."""
+    aggs = []
+    for i, x in enumerate(columns):
+        aggs.append(F.when(has_variance(x, x), F.lit(1.0)).alias(f"_c{i}_{i}"))
+        aggs += [pearson(y, x).alias(f"_c{i}_{j}") for j, y in enumerate(columns) if i < j]
+    return aggs
+
+
+def correlation_cells(columns: Sequence[str]) -> Column:
+    """An array with a (columna_x, columna_y, correlacion) of every ordered pair, from ``correlation_aggregates``."""
+    return F.array(*[
+        F.struct(F.lit(x).alias("columna_x"), F.lit(y).alias("columna_y"), F.col(f"_c{min(i, j)}_{max(i, j)}").alias("correlacion"))
+        for i, x in enumerate(columns) for j, y in enumerate(columns)])
+
+
 def correlation_matrix(records: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``, unrounded.
 
@@ -87,25 +103,7 @@ def correlation_matrix(records: DataFrame, columns: Sequence[str] = MATRIX_COLUM
     least two distinct values, else NULL.
     """
     require_columns(records, columns, "correlation_matrix")
-    cols = list(columns)
-    aggs = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            if i < j:
-                aggs.append(pearson(y, x).alias(f"_c{i}_{j}"))
-            elif i == j:
-                aggs.append(F.when(has_variance(x, x), F.lit(1.0)).alias(f"_c{i}_{i}"))
-    wide = records.agg(*aggs)
-    cells = [
-        F.struct(
-            F.lit(x).alias("columna_x"),
-            F.lit(y).alias("columna_y"),
-            F.col(f"_c{min(i, j)}_{max(i, j)}").alias("correlacion"),
-        )
-        for i, x in enumerate(cols)
-        for j, y in enumerate(cols)
-    ]
-    return wide.select(F.inline(F.array(*cells)))
+    return records.agg(*correlation_aggregates(columns)).select(F.inline(correlation_cells(columns)))
 
 
 def grade_attendance_regression(records: DataFrame) -> DataFrame:

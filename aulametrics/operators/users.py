@@ -203,3 +203,21 @@ def signup_cohort_activity(records: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("personas"))
         .orderBy("cohorte", "mes")
     )
+
+
+def people_directory(records: DataFrame) -> DataFrame:
+    """The latest known name, e-mail, phone and address of every person.
+
+    A person is a student id with a user type. Each of the four comes on its
+    own from the person's latest row that has it (neither NULL nor empty), so a
+    later gap never hides an earlier value. One aggregate does it, which
+    combines a very active person's rows before they are shuffled.
+    """
+    require_columns(records, [*PROFILE_COLUMNS, "record_id", "loaded_at", "id_estudiante", "tipo_usuario"], "people_directory")
+    arrival = F.struct("loaded_at", "record_id")
+    latest = [F.max_by(c, F.when(F.col(c) != "", arrival)).alias(c) for c in PROFILE_COLUMNS]
+    return (
+        records.where(F.col("id_estudiante").isNotNull() & F.col("tipo_usuario").isNotNull())
+        .groupBy("id_estudiante", "tipo_usuario")
+        .agg(*latest, F.max("loaded_at").alias("ultima_llegada"), F.count(F.lit(1)).alias("registros"))
+    )

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aulametrics.operators import academics, activity, family, quality, stats, support, users
-from aulametrics.plans import report
+from aulametrics.operators import academics, activity, family, quality, risk, stats, support, users
+from aulametrics.plans import report, upload_reports
 from aulametrics.session import new_work_dir
 from aulametrics.sources import uploads
 from aulametrics.sources.records import clean_records, read_records, read_table
@@ -301,8 +301,16 @@ def upload_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = N
 
 
 def upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full report of every uploaded file. The typed records are written
+    once, since each section reads them."""
     files, lines = _uploads(spark, tables_dir)
-    return report.upload_report(files, uploads.upload_ingest(files, lines))
+    path = new_work_dir(spark, "typed_uploads")
+    uploads.typed_records(uploads.classify_lines(files, lines), null_cells=True).write.parquet(path)
+    return upload_reports.upload_report(files, spark.read.parquet(path))
+
+
+def upload_date_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.upload_date_recovery(*_uploads(spark, tables_dir))
 
 
 def recovered_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,3 +344,30 @@ def upload_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.repeated_upload_lines(read_table(spark, tables_dir, "upload_lines"))
+
+
+# People, labels and early warnings.
+def people_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.people_directory(_clean(spark, tables_dir, ["loaded_at", "id_estudiante", "tipo_usuario", *users.PROFILE_COLUMNS]))
+
+
+def label_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.label_spellings(_clean(spark, tables_dir, quality.LABEL_COLUMNS))
+
+
+def family_response_to_absences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return family.family_response_to_absences(
+        _clean(spark, tables_dir, ["id_estudiante", "tipo_usuario", "timestamp", "estado_asistencia"])
+    )
+
+
+def attendance_decline_by_student(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.attendance_decline_by_student(_clean(spark, tables_dir, risk.DECLINE_COLUMNS))
+
+
+def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.failure_risk_model(_clean(spark, tables_dir, risk.RISK_COLUMNS))
+
+
+def file_reuploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.file_reuploads(*_uploads(spark, tables_dir))

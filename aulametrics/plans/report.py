@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +11,16 @@ from pyspark.sql import types as T
 from aulametrics.functions import exact_mean, pearson, round_half_even
 from aulametrics.operators import academics, family, quality, stats, support, users
 from aulametrics.schema import STUDENT
-from aulametrics.sources.uploads import header_names
 
 
-def _summary(present: Column, nota: Column, asistencia: Column) -> list[Column]:
-    """Student rows (NULL where roles are unknown), mean grade (2 decimals), mean
-    attendance (1 decimal) and their correlation (4 decimals, then 2)."""
+def summary_figures() -> list[Column]:
+    """Student rows, mean grade (2 decimals), mean attendance (1 decimal) and
+    their correlation (4 decimals, then 2)."""
     return [
-        F.when(present, F.count_if(F.col("tipo_usuario") == STUDENT)).alias("total_estudiantes"),
-        round_half_even(exact_mean(nota), 2).alias("promedio_general"),
-        round_half_even(exact_mean(asistencia), 1).alias("asistencia_promedio"),
-        round_half_even(round_half_even(pearson(nota, asistencia), 4), 2).alias("correlacion"),
+        F.count_if(F.col("tipo_usuario") == STUDENT).alias("total_estudiantes"),
+        round_half_even(exact_mean("nota"), 2).alias("promedio_general"),
+        round_half_even(exact_mean("asistencia"), 1).alias("asistencia_promedio"),
+        round_half_even(round_half_even(pearson("nota", "asistencia"), 4), 2).alias("correlacion"),
     ]
 
 
@@ -29,27 +28,8 @@ def executive_summary(records: DataFrame) -> DataFrame:
     """The headline figures of a table in one pass; a figure is NULL where its column is absent."""
     absent = {"tipo_usuario": "string", "nota": "double", "asistencia": "double"}
     absent = {c: F.lit(None).cast(t) for c, t in absent.items() if c not in records.columns}
-    return records.withColumns(absent).agg(
-        *_summary(F.lit("tipo_usuario" not in absent), F.col("nota"), F.col("asistencia"))
-    )
-
-
-def upload_report(files: DataFrame, typed: DataFrame) -> DataFrame:
-    """The headline figures of every uploaded file, with its number of typed
-    records; a figure is NULL where the file lacks the column."""
-    figures = typed.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("registros"), *_summary(F.lit(True), F.col("nota"), F.col("asistencia"))
-    )
-    has_roles = F.array_contains(header_names(F.col("header")), "tipo_usuario")
-    return files.select("upload_id", "file_name", has_roles.alias("_roles")).join(figures, "upload_id", "left").select(
-        "upload_id",
-        "file_name",
-        F.coalesce("registros", F.lit(0)).cast("bigint").alias("registros"),
-        F.when(F.col("_roles"), F.coalesce("total_estudiantes", F.lit(0))).cast("bigint").alias("total_estudiantes"),
-        "promedio_general",
-        "asistencia_promedio",
-        "correlacion",
-    )
+    summary = records.withColumns(absent).agg(*summary_figures())
+    return summary.withColumn("total_estudiantes", F.lit(None).cast("bigint")) if "tipo_usuario" in absent else summary
 
 
 def present_correlations(records: DataFrame) -> DataFrame:
@@ -109,19 +89,19 @@ KEY_COLUMNS = {
 }
 
 
-def stack_section(name: str, section: DataFrame) -> DataFrame:
+def stack_section(name: str, section: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One section as long rows (seccion, clave, metrica, valor): the key
     columns joined by '|' (empty for one-row sections) and every measure as
-    a double."""
+    a double. The columns ``by``, which tell tables apart, come first."""
     keys = [c for c in section.columns if c in KEY_COLUMNS]
     measures = [
         c for c, t in section.dtypes
-        if c not in KEY_COLUMNS and t in {"bigint", "int", "double", "float", "smallint", "tinyint"}
+        if c not in {*KEY_COLUMNS, *by} and t in {"bigint", "int", "double", "float", "smallint", "tinyint"}
     ]
     clave = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]) if keys else F.lit("")
-    wide = section.select(clave.alias("clave"), *[F.col(m).cast(T.DoubleType()).alias(m) for m in measures])
-    long = wide.unpivot(["clave"], measures, "metrica", "valor")
-    return long.select(F.lit(name).alias("seccion"), "clave", "metrica", "valor")
+    wide = section.select(*by, clave.alias("clave"), *[F.col(m).cast(T.DoubleType()).alias(m) for m in measures])
+    long = wide.unpivot([*by, "clave"], measures, "metrica", "valor")
+    return long.select(*by, F.lit(name).alias("seccion"), "clave", "metrica", "valor")
 
 
 def stacked_report(records: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ array functions, so it runs in the JVM with whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,6 @@ from aulametrics.schema import (
     NA_TOKENS,
     RECORD_COLUMN_NAMES,
 )
-from aulametrics.sources.records import parse_timestamp
 
 BOM = "\ufeff"
 
@@ -143,14 +143,19 @@ def typed_value(name: str, text: Column) -> Column:
     return text
 
 
-def typed_records(classified: DataFrame) -> DataFrame:
-    """The typed records of the well-formed lines of ``classify_lines``' output."""
+def typed_records(classified: DataFrame, null_cells: bool = False) -> DataFrame:
+    """The typed records of the well-formed lines of ``classify_lines``' output.
+
+    ``null_cells`` adds the number of the line's fields without a value, those
+    of columns that are not part of a record included.
+    """
     ok = _with_values(classified.where(F.col("reason").isNull()))
-    return ok.select(
-        "upload_id",
-        "line_no",
-        *[typed_value(c, _field(c)).alias(c) for c in RECORD_COLUMN_NAMES],
-    )
+    typed = {c: typed_value(c, _field(c)) for c in RECORD_COLUMN_NAMES}
+    more = []
+    if null_cells:
+        unreadable = [(_field(c).isNotNull() & typed[c].isNull()).cast("int") for c in INTEGER_COLUMNS + MEASURE_COLUMNS + DATE_COLUMNS]
+        more = [reduce(add, unreadable, F.size(F.filter("_values", lambda value: value.isNull()))).alias("null_cells")]
+    return ok.select("upload_id", "line_no", *[value.alias(c) for c, value in typed.items()], *more)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -167,26 +172,42 @@ def write_ingested(
     shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Write the typed records, as ``shape`` arranges them, and the damaged
-    lines of ``classify_lines``' output; both come from one reading of the lines."""
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        shape(typed_records(kept)).write.parquet(records_path)
-        rejected_lines(kept).write.parquet(quarantine_path)
-    finally:
-        kept.unpersist()
+    lines of ``classify_lines``' output. Telling them apart is cheap, so each
+    table reads the lines anew and none are held in memory."""
+    shape(typed_records(classified)).write.parquet(records_path)
+    rejected_lines(classified).write.parquet(quarantine_path)
 
 
-OTHER_DATE_FORMATS = ["dd/MM/yyyy", "dd/MM/yyyy HH:mm"]
+# Day, month and year, in that order, optionally with a time after one space.
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{2}:[0-9]{2}(?::[0-9]{2})?))?$"
 
 
-def recovered_dates(files: DataFrame, lines: DataFrame, formats: Sequence[str] = tuple(OTHER_DATE_FORMATS)) -> DataFrame:
-    """Dates of well-formed lines that the fixed schema leaves NULL but that
-    are valid in one of ``formats``, with the column and the text as uploaded."""
+def day_first_timestamp(text: Column) -> Column:
+    """A text such as '5/3/2024' or '05/03/2024 14:02' as TIMESTAMP_NTZ, the day
+    always first; NULL for any other text and for dates that do not exist."""
+    day, month, year, time = (F.regexp_extract(text, DAY_FIRST_PATTERN, k) for k in range(1, 5))
+    date = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    whole = F.when(time == "", date).otherwise(F.concat_ws(" ", date, time))
+    return F.when(text.rlike(DAY_FIRST_PATTERN), whole.try_cast("timestamp_ntz"))
+
+
+def upload_date_recovery(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every date of a well-formed line that the fixed schema leaves NULL, with
+    its text and what that gives when read day first; NULL if still unreadable.
+
+    Covers the date columns of a record and ``fecha``, where the file has them.
+    """
+    names = [*DATE_COLUMNS, "fecha"]
     ok = _with_values(classify_lines(files, lines).where(F.col("reason").isNull()))
-    cells = [F.struct(F.lit(c).alias("columna"), _field(c).alias("texto")) for c in DATE_COLUMNS]
+    cells = [F.struct(F.lit(c).alias("columna"), F.get("_values", F.array_position("_names", F.lit(c)).cast("int") - 1).alias("texto")) for c in names]
     dates = ok.select("upload_id", "line_no", F.inline(F.array(*cells)))
     unread = dates.where(F.col("texto").isNotNull() & typed_value(DATE_COLUMNS[0], F.col("texto")).isNull())
-    return unread.withColumn("fecha", parse_timestamp(F.col("texto"), formats)).where(F.col("fecha").isNotNull())
+    return unread.withColumn("valor", day_first_timestamp(F.col("texto")))
+
+
+def recovered_dates(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The dates of ``upload_date_recovery`` that can be read day first."""
+    return upload_date_recovery(files, lines).where(F.col("valor").isNotNull()).withColumnRenamed("valor", "fecha")
 
 
 def upload_ingest(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -338,3 +359,24 @@ def upload_duplicate_records(typed: DataFrame, store: DataFrame, keys: list[str]
         .select("upload_id", "line_no", "record_id", "coincidencias")
         .orderBy("upload_id", "line_no")
     )
+
+
+def file_reuploads(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """For every uploaded file, the earliest upload with the same content.
+
+    Contents are equal if headers, line numbers and lines are. A file is known
+    by its header, its number of lines and two 64-bit sums of line hashes, which
+    do not depend on the order of rows; so a large file is summed up in many
+    tasks, and no text is shuffled.
+    """
+    content = lines.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("lineas"),
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("_sum"),
+        F.bit_xor(F.xxhash64("line", "line_no")).alias("_other_sum"),
+    )
+    known = files.select("upload_id", "uploaded_at", "header").join(content, "upload_id", "left").fillna(0, ["lineas", "_sum", "_other_sum"])
+    same = ["header", "lineas", "_sum", "_other_sum"]
+    first = known.groupBy(*same).agg(F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("primera_subida"))
+    return known.join(first, same).select(
+        "upload_id", "primera_subida", (F.col("upload_id") != F.col("primera_subida")).alias("repetida"), "lineas"
+    )

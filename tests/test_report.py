@@ -30,7 +30,7 @@ def test_sections_follow_the_columns_present(spark):
     assert list(full) == [name for name, _, _ in report.SECTIONS]
     partial = report.full_report(clean.drop("materia", "direccion", "email"))
     assert "subject_failure_rate" not in partial and "profile_completeness" in partial
-    assert len(full["family_consults"].collect()) <= 10
+    assert {r.id_estudiante: r.consultas for r in full["family_consults"].collect()} == {k: 1 for k in range(4)}
 
 
 def test_stacked_report_carries_each_section(spark):
