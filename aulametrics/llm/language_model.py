@@ -34,6 +34,7 @@ from aulametrics.llm.words import in_pieces, mix, word_hashes
 COMMON = 1 / 500
 KEPT = ~np.uint64(0xFFFF)  # 48 bits tell the words of any corpus apart
 END = mix(np.array([0xE0D], dtype=np.uint64))[0] & KEPT  # closes every text, and is the context of its first word
+FIXED = 2.0**30  # logarithms are sent as whole numbers of this fraction, which pack better
 PART_TOKENS = 600_000
 HELD_OUT = np.uint32(1 << 31)  # marks the text of a token that is not learned from
 DISCOUNT, STRENGTH = 0.75, 5.0  # of the context restaurants
@@ -58,6 +59,16 @@ def unpack(data: bytes, *kinds: str) -> list[np.ndarray]:
     return [np.frombuffer(data[a: a + n], dtype=k) for a, n, k in zip(at, lengths, kinds)]
 
 
+def planes(numbers: np.ndarray) -> np.ndarray:
+    """The bytes of 32-bit numbers, all first ones, then all second ones and so on, which pack better."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.copy()
+
+
+def numbers_of(data: np.ndarray) -> np.ndarray:
+    """The numbers that ``planes`` was made from."""
+    return data.reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's word hashes in lower case with ``END`` after them, and each token's text."""
     words, bounds = word_hashes(texts, lower=True)
@@ -143,7 +154,7 @@ def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFram
             cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
             for p in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[p]: cuts[p + 1]]
-                rows.append((int(p), None, pack(short(words[own]), text[own], short(before[own]))))
+                rows.append((int(p), None, pack(short(words[own]), planes(text[own]), short(before[own]))))
             part_column, ids, data = zip(*rows)
             yield pa.RecordBatch.from_pydict({
                 "block": np.full(len(rows), block), "part": pa.array(part_column, pa.int32()),
@@ -241,7 +252,7 @@ class Part:
     """The tokens of one part, with numbers for their words, contexts and pairs."""
 
     def __init__(self, data: list[bytes], vocabulary: Vocabulary):
-        columns = [unpack(x, "u1", "u4", "u1") for x in data]
+        columns = [(words, numbers_of(text), before) for words, text, before in (unpack(x, "u1", "u1", "u1") for x in data)]
         self.cuts = np.cumsum([0, *[len(c[1]) for c in columns]])
         words, text, before = (np.concatenate([c[k] for c in columns]) for k in range(3))
         words, before = whole(words), whole(before)
@@ -411,10 +422,11 @@ def part_scores(dealt: DataFrame, answered: DataFrame, vocabulary: Vocabulary, t
         scores = predict(part.context, pair, np.where(part.rare_word[part.word], word, part.word), pairs, followers, opened, totals, int(table["part"][0].as_py()))
         seen, rare, found = part.seen[part.word], part.rare_word[part.word], []
         for a, b in zip(part.cuts[:-1], part.cuts[1:]):
-            codes, texts = pd.factorize(part.text[a:b])
+            codes, texts = pd.factorize(part.text[a:b], sort=True)
             own = rare[a:b]
-            found.append(pack(texts, np.bincount(codes, own).astype(np.uint32), np.bincount(codes, own & (seen[a:b] > 0)).astype(np.uint32),
-                              np.bincount(codes, own * np.log10(seen[a:b] + 0.5)), np.bincount(codes, scores[a:b]).astype(np.float32)))
+            steps = np.diff(texts, prepend=np.uint32(0)).astype(np.uint32)
+            found.append(pack(steps, np.bincount(codes, own).astype(np.uint32), np.bincount(codes, own & (seen[a:b] > 0)).astype(np.uint32),
+                              np.rint(np.bincount(codes, own * np.log10(seen[a:b] + 0.5)) * FIXED).astype(np.int64), np.bincount(codes, scores[a:b]).astype(np.float32)))
         return pa.table({"block": blocks[tokens_at], "part": table["part"].take(pa.array(tokens_at)), "ids": pa.nulls(len(found), pa.list_(pa.int64())), "data": pa.array(found, pa.binary())})
 
     return dealt.where("part >= 0").unionByName(answered).groupBy("part").applyInArrow(run, TOKEN_COLUMNS)
@@ -434,8 +446,9 @@ def block_scores(dealt: DataFrame, rare: DataFrame, common_seen: np.ndarray, com
         sums = [np.bincount(text, x, minlength=n) for x in (np.ones(len(text)), seen > 0, np.log10(seen + 0.5), common_scores[codes])]
         for row in rows:
             if row["part"] >= 0:
-                texts, *more = unpack(row["data"], "u4", "u4", "u4", "f8", "f4")
-                for total, x in zip(sums, more):
+                steps, count, known, base, score = unpack(row["data"], "u4", "u4", "u4", "i8", "f4")
+                texts = np.cumsum(steps)
+                for total, x in zip(sums, (count, known, base / FIXED, score)):
                     total[texts] += x
         return pa.table({
             "doc_id": pa.array(own["ids"], pa.int64()), "held_out": pa.array(held > 0), "n_tokens": sums[0].astype(np.int64),
