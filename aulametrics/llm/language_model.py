@@ -148,6 +148,7 @@ def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFram
                 held.astype(np.uint8), text[common].astype(np.uint32), (context * size + number)[common].astype(np.uint32)))]
             dealt = ~common | (context == size)
             part = home(np.where(common, before, words)[dealt], parts)
+            del number, context, common  # a block's arrays are large; what follows needs room
             words, before, text = words[dealt], before[dealt], text[dealt]
             text = text.astype(np.uint32) | HELD_OUT * held[text].astype(np.uint32)
             order = np.lexsort((words, part))
