@@ -134,25 +134,35 @@ def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFram
     place go to the home of the word, or of the one before if only that is rare."""
     size = len(vocabulary.words)
 
+    def sorted_out(piece: pa.RecordBatch, at: int) -> tuple[np.ndarray, ...]:
+        """Text and code of the piece's common words; part, word, word before and text of its dealt
+        tokens. Texts are numbered from ``at``."""
+        words, text = tokens(piece.column("text"))
+        number = vocabulary.number(words)
+        first = np.concatenate([[True], text[1:] != text[:-1]])[:len(text)]
+        before = np.where(first, END, np.roll(words, 1))
+        context = np.where(first, vocabulary.number(np.array([END]))[0], np.roll(number, 1))
+        common = number < size
+        dealt = ~common | (context == size)
+        marks = HELD_OUT * piece.column("held_out").to_numpy(zero_copy_only=False)[text].astype(np.uint32)
+        text = (text + at).astype(np.uint32)
+        return (text[common], (context * size + number)[common].astype(np.uint32),
+                home(np.where(common, before, words)[dealt], parts).astype(np.uint32), words[dealt], before[dealt], (text | marks)[dealt])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(in_pieces(batches, 16 << 20)):
             block = TaskContext.get().partitionId() << 32 | k
+            found, at = [], 0
+            for piece in in_pieces(iter([batch]), 1 << 20):  # a block's arrays are large; a piece's are not
+                found.append(sorted_out(piece, at))
+                at += len(piece)
+            common_text, codes, part, words, before, text = (np.concatenate(x) for x in zip(*found))
+            del found
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
-            words, text = tokens(batch.column("text"))
-            number = vocabulary.number(words)
-            first = np.concatenate([[True], text[1:] != text[:-1]])[:len(text)]
-            before = np.where(first, END, np.roll(words, 1))
-            context = np.where(first, vocabulary.number(np.array([END]))[0], np.roll(number, 1))
-            common = number < size
-            rows = [(-1, batch.column("doc_id").to_pylist(), pack(
-                held.astype(np.uint8), text[common].astype(np.uint32), (context * size + number)[common].astype(np.uint32)))]
-            dealt = ~common | (context == size)
-            part = home(np.where(common, before, words)[dealt], parts)
-            del number, context, common  # a block's arrays are large; what follows needs room
-            words, before, text = words[dealt], before[dealt], text[dealt]
-            text = text.astype(np.uint32) | HELD_OUT * held[text].astype(np.uint32)
+            rows = [(-1, batch.column("doc_id").to_pylist(), pack(held.astype(np.uint8), common_text, codes))]
+            del common_text, codes
             order = np.lexsort((words, part))
-            cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+            cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint32))
             for p in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[p]: cuts[p + 1]]
                 rows.append((int(p), None, pack(short(words[own]), planes(text[own]), short(before[own]))))
