@@ -34,39 +34,32 @@ from aulametrics.llm.words import in_pieces, mix, word_hashes
 COMMON = 1 / 500
 KEPT = ~np.uint64(0xFFFF)  # 48 bits tell the words of any corpus apart
 END = mix(np.array([0xE0D], dtype=np.uint64))[0] & KEPT  # closes every text, and is the context of its first word
-FIXED = 2.0**30  # logarithms are sent as whole numbers of this fraction, which pack better
+FIXED, ROUGH = 2.0**30, 2.0**12  # exact and sampled logarithms are sent as whole numbers of these fractions, which pack better
 PART_TOKENS = 600_000
-HELD_OUT = np.uint32(1 << 31)  # marks the text of a token that is not learned from
 DISCOUNT, STRENGTH = 0.75, 5.0  # of the context restaurants
 TOP_DISCOUNT, TOP_STRENGTH = 0.6, 10.0  # of the parent restaurant
 BURN_IN, SAMPLES = 3, 3
 
 TOKEN_COLUMNS = "block long, part int, ids array<long>, data binary"
+DEALT_COLUMNS = f"{TOKEN_COLUMNS}, texts binary"  # which texts tokens are from; seating does without
 REPORT_COLUMNS = "home int, part int, data binary"
 SCORE_COLUMNS = "doc_id long, held_out boolean, n_tokens long, n_known long, base_log double, score double"
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays as one compressed value: their lengths, then their bytes."""
+    """Arrays as one compressed value: their lengths, then their bytes. Of each array
+    come all first bytes, then all second ones and so on, which pack better."""
     lengths = np.array([len(arrays), *[a.nbytes for a in arrays]], dtype=np.int64)
-    return zstandard.compress(lengths.tobytes() + b"".join(a.tobytes() for a in arrays), 3)
+    planes = [np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in arrays]
+    return zstandard.compress(lengths.tobytes() + b"".join(planes), 3)
 
 
 def unpack(data: bytes, *kinds: str) -> list[np.ndarray]:
     data = zstandard.decompress(data)
     lengths = np.frombuffer(data, dtype=np.int64, count=len(kinds) + 1)[1:]
     at = np.cumsum(lengths) - lengths + 8 * (len(kinds) + 1)
-    return [np.frombuffer(data[a: a + n], dtype=k) for a, n, k in zip(at, lengths, kinds)]
-
-
-def planes(numbers: np.ndarray) -> np.ndarray:
-    """The bytes of 32-bit numbers, all first ones, then all second ones and so on, which pack better."""
-    return numbers.view(np.uint8).reshape(-1, 4).T.copy()
-
-
-def numbers_of(data: np.ndarray) -> np.ndarray:
-    """The numbers that ``planes`` was made from."""
-    return data.reshape(4, -1).T.copy().view(np.uint32).ravel()
+    planes = (np.frombuffer(data, dtype=np.uint8, count=n, offset=a).reshape(np.dtype(k).itemsize, -1) for a, n, k in zip(at, lengths, kinds))
+    return [p.T.copy().view(k).ravel() for p, k in zip(planes, kinds)]
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +74,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def short(words: np.ndarray) -> np.ndarray:
     """The six bytes of each hash that are kept."""
-    return words.view(np.uint8).reshape(-1, 8)[:, 2:]
+    return words.view(np.uint8).reshape(-1, 8)[:, 2:].ravel()
 
 
 def whole(data: np.ndarray) -> np.ndarray:
@@ -135,8 +128,8 @@ def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFram
     size = len(vocabulary.words)
 
     def sorted_out(piece: pa.RecordBatch, at: int) -> tuple[np.ndarray, ...]:
-        """Text and code of the piece's common words; part, word, word before and text of its dealt
-        tokens. Texts are numbered from ``at``."""
+        """Text and code of the piece's common words; part, word, word before, text and whether it
+        is learned from of the dealt tokens. Texts are numbered from ``at``."""
         words, text = tokens(piece.column("text"))
         number = vocabulary.number(words)
         first = np.concatenate([[True], text[1:] != text[:-1]])[:len(text)]
@@ -144,10 +137,10 @@ def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFram
         context = np.where(first, vocabulary.number(np.array([END]))[0], np.roll(number, 1))
         common = number < size
         dealt = ~common | (context == size)
-        marks = HELD_OUT * piece.column("held_out").to_numpy(zero_copy_only=False)[text].astype(np.uint32)
+        learned = ~piece.column("held_out").to_numpy(zero_copy_only=False)[text]
         text = (text + at).astype(np.uint32)
         return (text[common], (context * size + number)[common].astype(np.uint32),
-                home(np.where(common, before, words)[dealt], parts).astype(np.uint32), words[dealt], before[dealt], (text | marks)[dealt])
+                home(np.where(common, before, words)[dealt], parts).astype(np.uint32), words[dealt], before[dealt], text[dealt], learned[dealt])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(in_pieces(batches, 16 << 20)):
@@ -156,22 +149,22 @@ def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFram
             for piece in in_pieces(iter([batch]), 1 << 20):  # a block's arrays are large; a piece's are not
                 found.append(sorted_out(piece, at))
                 at += len(piece)
-            common_text, codes, part, words, before, text = (np.concatenate(x) for x in zip(*found))
+            common_text, codes, part, words, before, text, learned = (np.concatenate(x) for x in zip(*found))
             del found
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
-            rows = [(-1, batch.column("doc_id").to_pylist(), pack(held.astype(np.uint8), common_text, codes))]
+            rows = [(-1, batch.column("doc_id").to_pylist(), pack(held.astype(np.uint8), common_text, codes), None)]
             del common_text, codes
             order = np.lexsort((words, part))
             cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint32))
             for p in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[p]: cuts[p + 1]]
-                rows.append((int(p), None, pack(short(words[own]), planes(text[own]), short(before[own]))))
-            part_column, ids, data = zip(*rows)
+                rows.append((int(p), None, pack(short(words[own]), short(before[own]), learned[own]), pack(text[own])))
+            part_column, ids, data, texts = zip(*rows)
             yield pa.RecordBatch.from_pydict({
                 "block": np.full(len(rows), block), "part": pa.array(part_column, pa.int32()),
-                "ids": pa.array(ids, pa.list_(pa.int64())), "data": pa.array(data, pa.binary())})
+                "ids": pa.array(ids, pa.list_(pa.int64())), "data": pa.array(data, pa.binary()), "texts": pa.array(texts, pa.binary())})
 
-    return settle(docs.mapInArrow(deal, TOKEN_COLUMNS), "dealt-tokens")
+    return settle(docs.mapInArrow(deal, DEALT_COLUMNS), "dealt-tokens")
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, chance: np.random.Generator) -> np.ndarray:
@@ -263,11 +256,11 @@ class Part:
     """The tokens of one part, with numbers for their words, contexts and pairs."""
 
     def __init__(self, data: list[bytes], vocabulary: Vocabulary):
-        columns = [(words, numbers_of(text), before) for words, text, before in (unpack(x, "u1", "u1", "u1") for x in data)]
-        self.cuts = np.cumsum([0, *[len(c[1]) for c in columns]])
-        words, text, before = (np.concatenate([c[k] for c in columns]) for k in range(3))
+        columns = [unpack(x, "u1", "u1", "?") for x in data]
+        self.cuts = np.cumsum([0, *[len(c[2]) for c in columns]])
+        words, before, self.learned = (np.concatenate([c[k] for c in columns]) for k in range(3))
+        del columns
         words, before = whole(words), whole(before)
-        self.text, self.learned = text & ~HELD_OUT, text < HELD_OUT
         self.contexts, self.context = np.unique(before, return_inverse=True)
         self.words, self.word = np.unique(words, return_inverse=True)
         self.context_number, self.word_number = vocabulary.number(self.contexts), vocabulary.number(self.words)
@@ -318,7 +311,7 @@ def seat_parts(dealt: DataFrame, vocabulary: Vocabulary, start: Totals, parts: i
             rows.append((int(h), pack(short(part.contexts[own]), followers[own].astype(np.uint32), by_context[own].astype(np.uint32))))
         return pa.table({"home": pa.array([x[0] for x in rows], pa.int32()), "part": pa.array([number] * len(rows), pa.int32()), "data": pa.array([x[1] for x in rows], pa.binary())})
 
-    return settle(dealt.where("part >= 0").groupBy("part").applyInArrow(run, REPORT_COLUMNS), "table-reports")
+    return settle(dealt.where("part >= 0").select("part", "data").groupBy("part").applyInArrow(run, REPORT_COLUMNS), "table-reports")
 
 
 def reported_sums(reports: DataFrame, size: int) -> np.ndarray:
@@ -418,7 +411,7 @@ def part_scores(dealt: DataFrame, answered: DataFrame, vocabulary: Vocabulary, t
     """
 
     def run(table: pa.Table) -> pa.Table:
-        blocks, data = table["block"].to_numpy(), table["data"].to_pylist()
+        blocks, data, texts = table["block"].to_numpy(), table["data"].to_pylist(), table["texts"].to_pylist()
         tokens_at, answers_at = np.flatnonzero(blocks >= 0), np.flatnonzero(blocks < 0)
         part = Part([data[k] for k in tokens_at], vocabulary)
         followers, opened = (np.append(x, 0.0)[part.context_number] for x in (totals.followers, totals.tables))
@@ -432,15 +425,15 @@ def part_scores(dealt: DataFrame, answered: DataFrame, vocabulary: Vocabulary, t
         word = np.where(part.seen[part.word] > 0, part.word, -1)
         scores = predict(part.context, pair, np.where(part.rare_word[part.word], word, part.word), pairs, followers, opened, totals, int(table["part"][0].as_py()))
         seen, rare, found = part.seen[part.word], part.rare_word[part.word], []
-        for a, b in zip(part.cuts[:-1], part.cuts[1:]):
-            codes, texts = pd.factorize(part.text[a:b], sort=True)
+        for k, a, b in zip(tokens_at, part.cuts[:-1], part.cuts[1:]):
+            codes, own_texts = pd.factorize(unpack(texts[k], "u4")[0], sort=True)
             own = rare[a:b]
-            steps = np.diff(texts, prepend=np.uint32(0)).astype(np.uint32)
+            steps = np.diff(own_texts, prepend=np.uint32(0)).astype(np.uint32)
             found.append(pack(steps, np.bincount(codes, own).astype(np.uint32), np.bincount(codes, own & (seen[a:b] > 0)).astype(np.uint32),
-                              np.rint(np.bincount(codes, own * np.log10(seen[a:b] + 0.5)) * FIXED).astype(np.int64), np.bincount(codes, scores[a:b]).astype(np.float32)))
+                              np.rint(np.bincount(codes, own * np.log10(seen[a:b] + 0.5)) * FIXED).astype(np.int64), np.rint(np.bincount(codes, scores[a:b]) * ROUGH).astype(np.int32)))
         return pa.table({"block": blocks[tokens_at], "part": table["part"].take(pa.array(tokens_at)), "ids": pa.nulls(len(found), pa.list_(pa.int64())), "data": pa.array(found, pa.binary())})
 
-    return dealt.where("part >= 0").unionByName(answered).groupBy("part").applyInArrow(run, TOKEN_COLUMNS)
+    return dealt.where("part >= 0").unionByName(answered, allowMissingColumns=True).groupBy("part").applyInArrow(run, TOKEN_COLUMNS)
 
 
 def block_scores(dealt: DataFrame, rare: DataFrame, common_seen: np.ndarray, common_scores: np.ndarray) -> DataFrame:
@@ -457,12 +450,12 @@ def block_scores(dealt: DataFrame, rare: DataFrame, common_seen: np.ndarray, com
         sums = [np.bincount(text, x, minlength=n) for x in (np.ones(len(text)), seen > 0, np.log10(seen + 0.5), common_scores[codes])]
         for row in rows:
             if row["part"] >= 0:
-                steps, count, known, base, score = unpack(row["data"], "u4", "u4", "u4", "i8", "f4")
+                steps, count, known, base, score = unpack(row["data"], "u4", "u4", "u4", "i8", "i4")
                 texts = np.cumsum(steps)
-                for total, x in zip(sums, (count, known, base / FIXED, score)):
+                for total, x in zip(sums, (count, known, base / FIXED, score / ROUGH)):
                     total[texts] += x
         return pa.table({
             "doc_id": pa.array(own["ids"], pa.int64()), "held_out": pa.array(held > 0), "n_tokens": sums[0].astype(np.int64),
             "n_known": sums[1].astype(np.int64), "base_log": sums[2], "score": sums[3]})
 
-    return dealt.where("part = -1").unionByName(rare).groupBy("block").applyInArrow(run, SCORE_COLUMNS)
+    return dealt.where("part = -1").drop("texts").unionByName(rare).groupBy("block").applyInArrow(run, SCORE_COLUMNS)
