@@ -8,12 +8,14 @@ Parquet scan.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aulametrics.operators import academics, activity, family, quality, risk, stats, support, users
+from aulametrics.operators import academics, activity, family, households as homes, outcomes, quality, release, risk, stats, support, users
 from aulametrics.plans import report, upload_reports
-from aulametrics.session import new_work_dir
-from aulametrics.sources import uploads
+from aulametrics.session import new_work_dir, settle
+from aulametrics.sources import upload_matching, uploads
 from aulametrics.sources.records import clean_records, read_records, read_table
 
 
@@ -371,3 +373,37 @@ def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_reuploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.file_reuploads(*_uploads(spark, tables_dir))
+
+
+def upload_id_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _clean(spark, tables_dir, ["id_estudiante", *upload_matching.PERSON_COLUMNS])
+    return upload_matching.upload_id_recovery(uploads.upload_ingest(*_uploads(spark, tables_dir)), store)
+
+
+def upload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, lines = _uploads(spark, tables_dir)
+    store = _clean(spark, tables_dir, upload_matching.MEASURES + upload_matching.LABELS)
+    return upload_matching.upload_drift(files, uploads.upload_ingest(files, lines), store)
+
+
+# Households, outcomes and the release for research.
+def households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return homes.households(_clean(spark, tables_dir, homes.HOUSEHOLD_COLUMNS))
+
+
+def support_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.support_outcomes(_clean(spark, tables_dir, outcomes.OUTCOME_COLUMNS))
+
+
+def subject_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.subject_difficulty(_clean(spark, tables_dir, outcomes.DIFFICULTY_COLUMNS))
+
+
+def research_release(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Write the release for researchers and return the written table.
+
+    Without ``secret`` a random one is drawn and forgotten: nobody can undo the
+    pseudonyms, and those of two releases don't agree.
+    """
+    clean = _clean(spark, tables_dir, release.RELEASE_COLUMNS)
+    return settle(release.research_release(clean, secret or secrets.token_bytes(32)), "research_release")
