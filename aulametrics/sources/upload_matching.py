@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulametrics.operators.households import comparable
+from aulametrics.session import settle
 
 PERSON_COLUMNS = ["nombre", "email", "telefono"]
 MEASURES = ["nota", "asistencia"]
@@ -71,7 +72,8 @@ def upload_drift(files: DataFrame, typed: DataFrame, store: DataFrame) -> DataFr
     and labels that a file lacks make up what is left of the store. So only
     values that a file has are compared.
     """
-    own, stored = value_counts(typed, "upload_id"), value_counts(store)
+    # Several steps read the counts, so they are written once.
+    own, stored = settle(value_counts(typed, "upload_id"), "upload_values"), settle(value_counts(store), "stored_values")
     own_sizes = own.groupBy("upload_id", "columna").agg(F.sum("n").alias("valores"))
     stored_sizes = stored.groupBy("columna").agg(F.sum("n").alias("stored"))
     sizes = files.select("upload_id", F.explode(F.array(*[F.lit(c) for c in MEASURES + LABELS])).alias("columna")).join(
