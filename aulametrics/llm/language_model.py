@@ -40,9 +40,9 @@ DISCOUNT, STRENGTH = 0.75, 5.0  # of the context restaurants
 TOP_DISCOUNT, TOP_STRENGTH = 0.6, 10.0  # of the parent restaurant
 BURN_IN, SAMPLES = 3, 3
 
-TOKEN_COLUMNS = "block long, part int, ids array<long>, data binary"
+TOKEN_COLUMNS = "block long, part long, ids array<long>, data binary"
 DEALT_COLUMNS = f"{TOKEN_COLUMNS}, texts binary"  # which texts tokens are from; seating does without
-REPORT_COLUMNS = "home int, part int, data binary"
+REPORT_COLUMNS = "home int, part long, data binary"
 SCORE_COLUMNS = "doc_id long, held_out boolean, n_tokens long, n_known long, base_log double, score double"
 
 
@@ -121,26 +121,34 @@ def home(words: np.ndarray, parts: int) -> np.ndarray:
     return (words >> np.uint64(20)) % np.uint64(parts)
 
 
+def with_before(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """Every token's word, the word before it, the numbers of both and its text."""
+    words, text = tokens(texts)
+    number = vocabulary.number(words)
+    first = np.concatenate([[True], text[1:] != text[:-1]])[:len(text)]
+    before = np.where(first, END, np.roll(words, 1))
+    return words, before, number, np.where(first, vocabulary.number(np.array([END]))[0], np.roll(number, 1)), text
+
+
 def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
     """Blocks of documents as tokens. Common words stay with their block (``part``
-    -1), with the number of the word before; tokens with a rare word in either
-    place go to the home of the word, or of the one before if only that is rare."""
-    size = len(vocabulary.words)
+    is -1 less the block), with the number of the word before; tokens with a rare word in
+    either place go to the home of the word, or of the one before if only that is rare.
+
+    Dealt tokens take more room than the texts, so they are dealt anew for each use instead of being kept.
+    """
+    size, number_type = len(vocabulary.words), np.min_scalar_type(parts)  # numpy sorts short numbers much faster
 
     def sorted_out(piece: pa.RecordBatch, at: int) -> tuple[np.ndarray, ...]:
         """Text and code of the piece's common words; part, word, word before, text and whether it
         is learned from of the dealt tokens. Texts are numbered from ``at``."""
-        words, text = tokens(piece.column("text"))
-        number = vocabulary.number(words)
-        first = np.concatenate([[True], text[1:] != text[:-1]])[:len(text)]
-        before = np.where(first, END, np.roll(words, 1))
-        context = np.where(first, vocabulary.number(np.array([END]))[0], np.roll(number, 1))
+        words, before, number, context, text = with_before(piece.column("text"), vocabulary)
         common = number < size
         dealt = ~common | (context == size)
         learned = ~piece.column("held_out").to_numpy(zero_copy_only=False)[text]
         text = (text + at).astype(np.uint32)
         return (text[common], (context * size + number)[common].astype(np.uint32),
-                home(np.where(common, before, words)[dealt], parts).astype(np.uint32), words[dealt], before[dealt], text[dealt], learned[dealt])
+                home(np.where(common, before, words)[dealt], parts).astype(number_type), words[dealt], before[dealt], text[dealt], learned[dealt])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(in_pieces(batches, 16 << 20)):
@@ -152,19 +160,20 @@ def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFram
             common_text, codes, part, words, before, text, learned = (np.concatenate(x) for x in zip(*found))
             del found
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
-            rows = [(-1, batch.column("doc_id").to_pylist(), pack(held.astype(np.uint8), common_text, codes), None)]
+            rows = [(-1 - block, batch.column("doc_id").to_pylist(), pack(held.astype(np.uint8), common_text, codes), None)]
             del common_text, codes
-            order = np.lexsort((words, part))
-            cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint32))
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=number_type))
             for p in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[p]: cuts[p + 1]]
+                own = own[np.argsort(words[own], kind="stable")]
                 rows.append((int(p), None, pack(short(words[own]), short(before[own]), learned[own]), pack(text[own])))
             part_column, ids, data, texts = zip(*rows)
             yield pa.RecordBatch.from_pydict({
-                "block": np.full(len(rows), block), "part": pa.array(part_column, pa.int32()),
+                "block": np.full(len(rows), block), "part": pa.array(part_column, pa.int64()),
                 "ids": pa.array(ids, pa.list_(pa.int64())), "data": pa.array(data, pa.binary()), "texts": pa.array(texts, pa.binary())})
 
-    return settle(docs.mapInArrow(deal, DEALT_COLUMNS), "dealt-tokens")
+    return docs.mapInArrow(deal, DEALT_COLUMNS)
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, chance: np.random.Generator) -> np.ndarray:
@@ -309,7 +318,7 @@ def seat_parts(dealt: DataFrame, vocabulary: Vocabulary, start: Totals, parts: i
         for h in np.flatnonzero(np.diff(cuts)):
             own = order[cuts[h]: cuts[h + 1]]
             rows.append((int(h), pack(short(part.contexts[own]), followers[own].astype(np.uint32), by_context[own].astype(np.uint32))))
-        return pa.table({"home": pa.array([x[0] for x in rows], pa.int32()), "part": pa.array([number] * len(rows), pa.int32()), "data": pa.array([x[1] for x in rows], pa.binary())})
+        return pa.table({"home": pa.array([x[0] for x in rows], pa.int32()), "part": pa.array([number] * len(rows), pa.int64()), "data": pa.array([x[1] for x in rows], pa.binary())})
 
     return settle(dealt.where("part >= 0").select("part", "data").groupBy("part").applyInArrow(run, REPORT_COLUMNS), "table-reports")
 
@@ -347,14 +356,14 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     is empty and has the end alone. Returns ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known`` (seen in a learned text), ``train_tokens``,
     ``base_score`` (word frequencies with half a count added) and ``score``
-    (the model's). ``docs`` must come from a table or another source that
-    gives the same rows in the same order when a task runs again.
+    (the model's). ``docs`` is read four times and must come from a table or
+    another source that gives the same rows each time, and in the same order when a task runs again.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
     vocabulary, total = common_words(docs)
     size, parts = len(vocabulary.words), max(1, math.ceil(total / PART_TOKENS))
     dealt = deal_tokens(docs, vocabulary, parts)
-    counts = common_counts(dealt, size)
+    counts = common_counts(docs, vocabulary)
     seen, counts = counts.sum(axis=0), counts[:size]
 
     # Every word is followed by another or by the end of its text, so it has as many followers as it has places.
@@ -379,26 +388,28 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     pair[context * size + word] = np.arange(len(word))
     common_scores = predict(every // size, pair, every % size, pairs, followers, opened, totals, -1 % 2**32)
     common_scores = np.append(common_scores, np.zeros(size))  # after a rare word, the parts score common words
-    scores = block_scores(dealt, part_scores(dealt, answers(reports), vocabulary, totals, parts), seen, common_scores)
+    scores = block_scores(part_scores(dealt, answers(reports), vocabulary, totals, parts), seen, common_scores)
     norm = math.log10(total + 0.5 * (totals.words + 1))
     return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_log") - F.col("n_tokens") * norm).alias("base_score"), "score")
 
 
-def common_counts(dealt: DataFrame, size: int) -> np.ndarray:
+def common_counts(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """How often each common word follows each context in learned texts: at most 2 / ``COMMON`` squared numbers."""
+    size = len(vocabulary.words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size + 1) * size, dtype=np.int64)
-        for batch in batches:
-            for data in batch.column("data").to_pylist():
-                held, text, codes = unpack(data, "u1", "u4", "u4")
-                total += np.bincount(codes[held[text] == 0], minlength=len(total))
+        for batch in in_pieces(batches, 1 << 20):
+            learned = pa.array(~batch.column("held_out").to_numpy(zero_copy_only=False))
+            _, _, number, context, _ = with_before(batch.column("text").filter(learned), vocabulary)
+            codes, n = np.unique((context * size + number)[number < size], return_counts=True)
+            total[codes] += n
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"code": seen, "n": total[seen]})
 
-    found = dealt.where("part = -1").select("data").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    found = docs.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((size + 1) * size, dtype=np.int64)
     counts[found["code"].to_numpy()] = found["n"].to_numpy()
     return counts.reshape(size + 1, size)
@@ -408,9 +419,12 @@ def part_scores(dealt: DataFrame, answered: DataFrame, vocabulary: Vocabulary, t
     """For each block and part, what the part's tokens add to the block's documents.
 
     Common words count and weigh in their block; here they add to the score alone.
+    A block's own row passes as it is, so that it comes from the same reading as the tokens dealt from it.
     """
 
     def run(table: pa.Table) -> pa.Table:
+        if table["part"][0].as_py() < 0:
+            return table.select(["block", "part", "ids", "data"])
         blocks, data, texts = table["block"].to_numpy(), table["data"].to_pylist(), table["texts"].to_pylist()
         tokens_at, answers_at = np.flatnonzero(blocks >= 0), np.flatnonzero(blocks < 0)
         part = Part([data[k] for k in tokens_at], vocabulary)
@@ -433,18 +447,18 @@ def part_scores(dealt: DataFrame, answered: DataFrame, vocabulary: Vocabulary, t
                               np.rint(np.bincount(codes, own * np.log10(seen[a:b] + 0.5)) * FIXED).astype(np.int64), np.rint(np.bincount(codes, scores[a:b]) * ROUGH).astype(np.int32)))
         return pa.table({"block": blocks[tokens_at], "part": table["part"].take(pa.array(tokens_at)), "ids": pa.nulls(len(found), pa.list_(pa.int64())), "data": pa.array(found, pa.binary())})
 
-    return dealt.where("part >= 0").unionByName(answered, allowMissingColumns=True).groupBy("part").applyInArrow(run, TOKEN_COLUMNS)
+    return dealt.unionByName(answered, allowMissingColumns=True).groupBy("part").applyInArrow(run, TOKEN_COLUMNS)
 
 
-def block_scores(dealt: DataFrame, rare: DataFrame, common_seen: np.ndarray, common_scores: np.ndarray) -> DataFrame:
+def block_scores(found: DataFrame, common_seen: np.ndarray, common_scores: np.ndarray) -> DataFrame:
     """Add up what common and rare words give each document."""
     size = len(common_seen)
-    shared = dealt.sparkSession.sparkContext.broadcast((common_seen, common_scores))
+    shared = found.sparkSession.sparkContext.broadcast((common_seen, common_scores))
 
     def run(table: pa.Table) -> pa.Table:
         common_seen, common_scores = shared.value
         rows = table.select(["part", "ids", "data"]).to_pylist()
-        own = next(r for r in rows if r["part"] == -1)
+        own = next(r for r in rows if r["part"] < 0)
         held, text, codes = unpack(own["data"], "u1", "u4", "u4")
         n, seen = len(held), common_seen[codes % size]
         sums = [np.bincount(text, x, minlength=n) for x in (np.ones(len(text)), seen > 0, np.log10(seen + 0.5), common_scores[codes])]
@@ -458,4 +472,4 @@ def block_scores(dealt: DataFrame, rare: DataFrame, common_seen: np.ndarray, com
             "doc_id": pa.array(own["ids"], pa.int64()), "held_out": pa.array(held > 0), "n_tokens": sums[0].astype(np.int64),
             "n_known": sums[1].astype(np.int64), "base_log": sums[2], "score": sums[3]})
 
-    return dealt.where("part = -1").drop("texts").unionByName(rare).groupBy("block").applyInArrow(run, SCORE_COLUMNS)
+    return found.groupBy("block").applyInArrow(run, SCORE_COLUMNS)

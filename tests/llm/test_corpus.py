@@ -18,7 +18,7 @@ from aulametrics.llm import decontamination, language_model, linear, mixing, nea
 from aulametrics.llm import quality_classifier, quality_rules, sharding, token_files, toxicity
 from aulametrics.operators.components import components
 from aulametrics.llm.words import shingle_hashes, word_hashes
-from aulametrics.session import new_work_dir
+from aulametrics.session import new_work_dir, settle
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, lang string, source string, row string, `key` int"
@@ -311,6 +311,18 @@ def test_language_model_knows_what_follows_rare_words(spark, monkeypatch, part_t
     assert scores[80] > scores[81] + 50 and scores[80] > scores[82] + 50
 
 
+def test_language_model_writes_less_than_the_texts(spark, monkeypatch):
+    """Between its steps it keeps what grows with the distinct words, not a copy of all tokens."""
+    written = []
+    monkeypatch.setattr(language_model, "settle", lambda df, name: written.append(settle(df, name)) or written[-1])
+    pick = random.Random(5)
+    texts = [" ".join(f"w{pick.randrange(3000)}" for _ in range(500)) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert language_model.score_documents(rows, F.col("doc_id") % 5 == 1).count() == len(texts)
+    size = sum(os.path.getsize(f.removeprefix("file://")) for df in written for f in df.inputFiles())
+    assert 0 < size < sum(map(len, texts)) / 10
+
+
 def test_seating_matches_one_by_one_arrivals():
     chance = np.random.default_rng(1)
     fast = language_model.seat(np.full(4000, 200), np.full(4000, 3.0), 0.5, chance).mean()
