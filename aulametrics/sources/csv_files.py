@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from aulametrics.sources.uploads import BOM
+
 # All from an opening quote up to the next single one; two quotes in a row are text.
 QUOTED = r'"(?:[^"]++|"")*+'
 FIELD_END = r"(?=,|\r?\z)"
@@ -108,11 +110,16 @@ def read_csv_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
         F.col("_metadata.file_block_start").alias("_piece"),
         F.monotonically_increasing_id().alias("_place"),
         "value",
+        F.col("_metadata.file_size").alias("_size"),
     )
-    records = numbered_records(text)
+    records = numbered_records(text.drop("_size"))
+    # Spark leaves out a byte-order mark; a file that has one is three bytes longer than its lines and their
+    # breaks, of which the last may be missing. Sizes of compressed files do not tell.
+    beyond_lines = F.max("_size") - F.sum(F.octet_length("value") + 1)
+    marks = text.groupBy("_path").agg(F.when(beyond_lines.isin(2, 3), BOM).otherwise("").alias("_mark"))
     found = spark.read.format("binaryFile").load(path).select(
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"))
-    headers = records.where("record = 0").select("_path", F.col("line").alias("_header"))
+    headers = records.where("record = 0").join(marks, "_path").select("_path", F.concat("_mark", "line").alias("_header"))
     files = found.join(headers, "_path", "left").select(
         F.xxhash64("_path").alias("upload_id"),
         F.regexp_extract("_path", r"([^/]*)$", 1).alias("file_name"),
