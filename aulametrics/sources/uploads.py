@@ -88,20 +88,24 @@ def field_count(line: Column) -> Column:
     return _count(F.regexp_replace(line, r'"[^"]*+"', ""), ",") + 1
 
 
-def classify_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+def classify_lines(files: DataFrame | None, lines: DataFrame) -> DataFrame:
     """Every upload line with its file's header names, its field values and,
     for a damaged line, the first reason that applies.
 
     Lines whose upload has no file row are judged against an empty header.
+    ``files`` is None if every line comes with its file's ``header``; lines are
+    then judged where they are, without a join. One that has no ``upload_id``
+    belongs to no file, as in the join.
     """
-    names = files.select("upload_id", header_names(F.col("header")).alias("_names")).select(
-        "upload_id",
-        "_names",
+    positions = [F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in RECORD_COLUMN_NAMES]
+    if files is None:
+        header = F.when(F.col("upload_id").isNotNull(), F.col("header"))
+        joined = lines.select("upload_id", "line_no", "line", header_names(header).alias("_names")).select("*", *positions)
+    else:
         # Position of each record column in the file's header (0 if absent),
         # computed once per file rather than once per line.
-        *[F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in RECORD_COLUMN_NAMES],
-    )
-    joined = lines.join(names, "upload_id", "left")
+        names = files.select("upload_id", header_names(F.col("header")).alias("_names")).select("*", *positions)
+        joined = lines.join(names, "upload_id", "left")
     n_names = F.coalesce(F.size("_names"), F.lit(0))
     reason = (
         F.when(F.length("line") == 0, "empty")

@@ -33,8 +33,6 @@ ARRIVAL_SCHEMA = T.StructType(
     ]
 )
 
-FILE_COLUMNS = ["upload_id", "file_name", "uploaded_at", "uploaded_by", "header"]
-
 
 def read_upload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(ARRIVAL_SCHEMA)
@@ -47,10 +45,9 @@ def start_upload_ingest(stream: DataFrame, out: str, checkpoint: str, available_
     """Start the ingest query writing typed rows and the quarantine under ``out``."""
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(*FILE_COLUMNS).dropDuplicates(["upload_id"])
-        lines = batch.select("upload_id", "line_no", "line")
         part = f"batch_id={batch_id}/attempt={new_attempt_id()}"
-        uploads.write_ingested(uploads.classify_lines(files, lines), f"{out}/records/{part}", f"{out}/quarantine/{part}")
+        # Each line has its file's header beside it, so there is no file table to build and join.
+        uploads.write_ingested(uploads.classify_lines(None, batch), f"{out}/records/{part}", f"{out}/quarantine/{part}")
         batch.sparkSession.range(0, 1, 1, 1).write.parquet(f"{out}/complete/{part}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_batch)

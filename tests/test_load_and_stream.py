@@ -158,3 +158,23 @@ def test_streaming_upload_ingest_matches_batch(spark):
     assert got == sorted(map(tuple, uploads.upload_ingest(files, lines).collect()), key=str)
     quarantine = upload_ingest.ingested_quarantine(spark, f"{root}/out").collect()
     assert [(r.upload_id, r.line_no, r.reason) for r in quarantine] == [(1, 4, "field_count")]
+
+
+def test_streamed_lines_are_read_once_for_each_table(spark):
+    """The lines are made up: one has no upload, one upload has no header, one line comes twice."""
+    root = _scratch()
+    files, lines = _upload_frames(spark)
+    arrivals = lines.union(lines.where("upload_id = 2")).join(files, "upload_id").select(*upload_ingest.ARRIVAL_SCHEMA.fieldNames())
+    odd = spark.createDataFrame([
+        (None, "f", None, "u", "a,b", 1, "1,2"), (None, "f", None, "u", "a,b", 2, ""), (5, "f", None, "u", None, 1, "1,2"),
+    ], upload_ingest.ARRIVAL_SCHEMA)
+    _stage(arrivals.union(odd), f"{root}/landing")
+    stream = upload_ingest.read_upload_stream(spark, f"{root}/landing")
+    query = upload_ingest.start_upload_ingest(stream, f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    got = upload_ingest.ingested_records(spark, f"{root}/out").select("upload_id", "line_no").collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 1)]
+    quarantine = upload_ingest.ingested_quarantine(spark, f"{root}/out").select("upload_id", "line_no", "reason").collect()
+    assert {tuple(r) for r in quarantine} == {(1, 4, "field_count"), (None, 1, "field_count"), (None, 2, "empty"), (5, 1, "field_count")}
+    # The typed records and the quarantine take one reading each.
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2 * (len(got) + len(quarantine))
