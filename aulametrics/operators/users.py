people_directory: shuffle each person's details without removing copies first

Symptom: The directory shuffled 187 MB for 0.07 GB of records.
Evidence: All names, e-mails, phones and addresses were shuffled twice: 93 MB by the value of every column, to find copies of a record, and 94 MB by person. Only the count of a person's rows needs copies removed; the latest details are the same with them.
Fix: Details and counts are aggregated apart and joined by person, for which both are already dealt out. The details are plain maxima, so Spark drops the removal of copies below them and combines rows before the shuffle. Copies are removed for the count by ids alone. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 281 -> 291 s, shuffle 1.91 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.55 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 319 -> 268 MB; at 6 GB of input CPU 1170 -> 928 s, shuffle 12.10 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 3.30 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 738 MB; with hot keys, at 1 GB of input CPU 309 -> 265 s, shuffle 1.75 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 319 -> 235 MB.

@@ -210,14 +210,17 @@ def people_directory(records: DataFrame) -> DataFrame:
 
     A person is a student id with a user type. Each of the four comes on its
     own from the person's latest row that has it (neither NULL nor empty), so a
-    later gap never hides an earlier value. One aggregate does it, which
-    combines a very active person's rows before they are shuffled.
+    later gap never hides an earlier value.
+
+    Details and rows are aggregated apart. A maximum is the same with a record's
+    copies as without, so Spark drops the removal of copies below it, and each
+    task's rows are combined before any text is shuffled. Only the count needs
+    every record once, and for that the ids will do.
     """
     require_columns(records, [*PROFILE_COLUMNS, "record_id", "loaded_at", "id_estudiante", "tipo_usuario"], "people_directory")
-    arrival = F.struct("loaded_at", "record_id")
-    latest = [F.max_by(c, F.when(F.col(c) != "", arrival)).alias(c) for c in PROFILE_COLUMNS]
-    return (
-        records.where(F.col("id_estudiante").isNotNull() & F.col("tipo_usuario").isNotNull())
-        .groupBy("id_estudiante", "tipo_usuario")
-        .agg(*latest, F.max("loaded_at").alias("ultima_llegada"), F.count(F.lit(1)).alias("registros"))
-    )
+    person = ["id_estudiante", "tipo_usuario"]
+    known = records.where(F.col("id_estudiante").isNotNull() & F.col("tipo_usuario").isNotNull())
+    latest = [F.max(F.when(F.col(c) != "", F.struct("loaded_at", "record_id", c)))[c].alias(c) for c in PROFILE_COLUMNS]
+    details = known.groupBy(*person).agg(*latest, F.max("loaded_at").alias("ultima_llegada"))
+    rows = known.select(*person, "record_id").distinct().groupBy(*person).agg(F.count(F.lit(1)).alias("registros"))
+    return details.join(rows, person)

@@ -1,6 +1,7 @@
 """The directory, label spellings, answers to absences and early warnings on small tables worked out by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,22 @@ def test_each_detail_comes_from_the_latest_row_that_has_it(spark):
     assert got == {"familiar": ("New", "old@x.org", "2", None, 3), "Familiar": (None, None, None, None, 1)}
 
 
+def test_directory_counts_copies_once_and_shuffles_texts_once(spark):
+    person = {"id_estudiante": 1, "tipo_usuario": "familiar"}
+    rows = [
+        {**person, "record_id": 1, "nombre": " Ana ", "email": "ana@x.example"}, {**person, "record_id": 2, "nombre": ""},
+        {**person, "record_id": 3, "id_estudiante": None}, {**person, "record_id": 4, "tipo_usuario": None},
+        {"record_id": 5, "id_estudiante": 1, "tipo_usuario": ""},
+    ]
+    directory = users.people_directory(clean_records(records(spark, rows + rows[:3], partitions=3)))
+    assert sorted(tuple(r)[:4] + (r.registros,) for r in directory.collect()) == [
+        (1, "", None, None, 1), (1, "familiar", "Ana", "ana@x.example", 2)]
+    assert users.people_directory(clean_records(records(spark, []))).count() == 0
+    # Texts are dealt out by person only, not also by their own values to find copies.
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*", directory._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not any("direccion" in keys for keys in shuffles)
+
+
 def test_spellings_meet_whatever_the_form_of_their_accents(spark):
     values = ["Matemáticas"] * 2 + ["Matemáticas", "MATEMATICAS", "matematicas", "Mate máticas", "", "Español", "espanol"]
     clean = clean_records(records(spark, [{"record_id": i, "materia": v} for i, v in enumerate(values)]))
