@@ -277,7 +277,11 @@ def attendance_by_group_month(records: DataFrame) -> DataFrame:
 
 
 def student_summary(records: DataFrame, passing: float = PASSING_GRADE) -> DataFrame:
-    """One line per student id: rows, mean grade and attendance, absences, failures, family consults."""
+    """One line per student id: rows, mean grade and attendance, absences, failures, family consults.
+
+    The lines come in no particular order: sorting them all would compute them
+    twice, once to find the bounds of the sort's partitions.
+    """
     require_columns(records, SUMMARY_COLUMNS, "student_summary")
     return (
         records.where(F.col("id_estudiante").isNotNull())
@@ -290,7 +294,6 @@ def student_summary(records: DataFrame, passing: float = PASSING_GRADE) -> DataF
             _fails(passing).alias("reprobadas"),
             F.count_if(F.col("tipo_usuario") == FAMILY).alias("consultas_familiares"),
         )
-        .orderBy("id_estudiante")
     )
 
 

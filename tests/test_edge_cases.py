@@ -311,3 +311,15 @@ def test_students_at_risk_compares_before_rounding(spark):
         [(1, "estudiante", 5.0, 79.99, "presente"), (1, "estudiante", 5.0, 80.0, "presente"), (2, "estudiante", 5.0, 80.0, "presente")],
         "id_estudiante long, tipo_usuario string, nota double, asistencia double, estado_asistencia string")
     assert [r.id_estudiante for r in academics.students_at_risk(rows).collect()] == [1]
+
+
+def test_student_summary_is_shuffled_for_copies_and_students_only(spark):
+    rows = [
+        {"record_id": 1, "id_estudiante": 2, "nota": 2.5, "asistencia": 80.0, "estado_asistencia": " ausente", "tipo_usuario": "estudiante"},
+        {"record_id": 2, "id_estudiante": 2, "nota": float("nan"), "tipo_usuario": "familiar"},
+        {"record_id": 3, "id_estudiante": 1}, {"record_id": 4, "nota": 1.0},
+    ]
+    summary = academics.student_summary(clean_records(records(spark, rows + rows[:2], partitions=3), academics.SUMMARY_COLUMNS))
+    assert sorted(map(tuple, summary.collect())) == [(1, 1, None, None, 0, 0, 0), (2, 2, 2.5, 80.0, 1, 1, 1)]
+    plan = summary._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 2 and "rangepartitioning" not in plan
