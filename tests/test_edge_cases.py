@@ -306,6 +306,15 @@ def test_means_and_quartiles_keep_large_and_fine_values(spark):
     assert huge.agg(scaled_quantiles("x", [1.0])[0]).first()[0] == pytest.approx(1e30)
 
 
+def test_mean_sums_only_huge_values_in_floating_point(spark):
+    values = {1: [1.005, 2.0, None], 2: [1e30, 1.0], 3: [None], 4: [1e22], 5: [math.inf, 1.0], 6: [math.nan, 1.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k int, v double")
+    means = df.groupBy("k").agg(exact_mean("v").alias("mean"))
+    got = dict(map(tuple, means.collect()))
+    assert math.isnan(got.pop(6)) and got == {1: 1.5025, 2: 5e29, 3: None, 4: 1e22, 5: math.inf}
+    assert "avg(" not in means._jdf.queryExecution().executedPlan().toString()
+
+
 def test_students_at_risk_compares_before_rounding(spark):
     rows = spark.createDataFrame(
         [(1, "estudiante", 5.0, 79.99, "presente"), (1, "estudiante", 5.0, 80.0, "presente"), (2, "estudiante", 5.0, 80.0, "presente")],
